@@ -386,3 +386,28 @@ def source_key_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def snapshot_interval_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of snapshot versions of one loan whose validity overlaps."""
     return quality.snapshot_interval_overlaps(load_sources(spark, source_dir).loan_snapshots)
+
+
+# ---------------------------------------------------------------- stored report
+
+def _job_root(spark: SparkSession, job: str) -> str:
+    from bouncebook.sources.store import work_root
+
+    return f"{work_root(spark)}/bouncebook/{job}"
+
+
+def nsf_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild, store and publish the 46-column report; returns the stored report."""
+    from bouncebook.plans.refresh import run_report, stored_report
+
+    target = _job_root(spark, "nsf_report_refresh")
+    run_report(spark, source_dir, target, CONFIG)
+    return stored_report(spark, target)
+
+
+def publish_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the report and read it back through the published dashboard view."""
+    from bouncebook.plans.refresh import DEFAULT_VIEW, run_report
+
+    run_report(spark, source_dir, _job_root(spark, "publish_report_view"), CONFIG, DEFAULT_VIEW)
+    return spark.table(DEFAULT_VIEW)

@@ -75,7 +75,9 @@ class VersionedTable:
         version = version or self.latest_version()
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.schema(self.schema).parquet(self.version_path(version))
+        names = self.spark.createDataFrame([], self.schema).columns
+        # Partition columns come back last; restore the declared order.
+        return self.spark.read.schema(self.schema).parquet(self.version_path(version)).select(*names)
 
     def publish(self, view_name: str) -> DataFrame:
         """Point a temporary view at the latest committed version and return it."""
