@@ -411,3 +411,50 @@ def publish_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
     run_report(spark, source_dir, _job_root(spark, "publish_report_view"), CONFIG, DEFAULT_VIEW)
     return spark.table(DEFAULT_VIEW)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_settings(spark: SparkSession, job: str, source_dir: str):
+    import hashlib
+
+    from bouncebook.streaming.streams import StreamSettings
+
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return StreamSettings(f"{_job_root(spark, job)}/{tag}")
+
+
+def streaming_platform_a_nsfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform A bounces kept current from the charges and ledger streams."""
+    from bouncebook.streaming.streams import stream_platform_a_nsfs
+
+    s = load_sources(spark, source_dir)
+    return stream_platform_a_nsfs(spark, s.path("charges_a"), s.path("ledger"),
+                                  _stream_settings(spark, "streaming_platform_a_nsfs", source_dir), CONFIG)
+
+
+def streaming_platform_b_nsfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Platform B bounces kept current from the charge, detail and ledger streams."""
+    from bouncebook.streaming.streams import stream_platform_b_nsfs
+
+    s = load_sources(spark, source_dir)
+    return stream_platform_b_nsfs(spark, s.path("charges_b"), s.path("charge_details_b"), s.path("ledger"),
+                                  _stream_settings(spark, "streaming_platform_b_nsfs", source_dir), CONFIG)
+
+
+def streaming_daily_loan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per loan and day payment totals kept current from the ledger stream."""
+    from bouncebook.streaming.streams import stream_daily_loan_payments
+
+    s = load_sources(spark, source_dir)
+    return stream_daily_loan_payments(spark, s.path("ledger"),
+                                      _stream_settings(spark, "streaming_daily_loan_payments", source_dir), CONFIG)
+
+
+def streaming_weekly_ledger_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly collected and reversed dollars kept current from the ledger stream."""
+    from bouncebook.streaming.streams import stream_weekly_ledger_totals
+
+    s = load_sources(spark, source_dir)
+    return stream_weekly_ledger_totals(spark, s.path("ledger"),
+                                       _stream_settings(spark, "streaming_weekly_ledger_totals", source_dir), CONFIG)

@@ -610,3 +610,24 @@ REFERENCE_SQL: dict[str, str] = {
                         OR (x.dbt_updated_at IS NOT NULL AND y.dbt_updated_at IS NULL))))
           AND (x.dbt_valid_to IS NULL OR y.dbt_valid_from < x.dbt_valid_to)""",
 }
+
+# Streaming jobs end, once every row has arrived, where the batch definitions do.
+REFERENCE_SQL.update({
+    "streaming_platform_a_nsfs": REFERENCE_SQL["platform_a_nsfs"],
+    "streaming_platform_b_nsfs": REFERENCE_SQL["platform_b_nsfs"],
+    "streaming_daily_loan_payments": REFERENCE_SQL["daily_loan_payments"],
+    "streaming_weekly_ledger_totals": """
+        SELECT CAST(isoyear(CAST(posted_at AS DATE)) AS VARCHAR) AS posted_year,
+               CAST(week(CAST(posted_at AS DATE)) AS INTEGER) AS posted_week,
+               CAST(coalesce(sum(CASE WHEN transaction_type IN ('Principal Paid', 'Interest Paid')
+                                      THEN debit_amount END), 0) AS DECIMAL(38,2)) AS payment_amount,
+               CAST(coalesce(sum(CASE WHEN transaction_type = 'Reversal' THEN debit_amount END), 0)
+                    AS DECIMAL(38,2)) AS reversal_amount,
+               CAST(coalesce(sum(CASE WHEN transaction_type = 'Reversal' THEN debit_amount END), 0) AS DOUBLE)
+                   / nullif(CAST(coalesce(sum(CASE WHEN transaction_type IN ('Principal Paid', 'Interest Paid')
+                                                   THEN debit_amount END), 0) AS DOUBLE), 0) AS reversal_share
+        FROM ledger
+        WHERE request_type = 'normal_payments' AND debit_amount > 0
+          AND posted_at >= TIMESTAMP '2024-01-01 00:00:00'
+        GROUP BY 1, 2""",
+})

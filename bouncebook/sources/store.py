@@ -83,3 +83,96 @@ class VersionedTable:
         """Point a temporary view at the latest committed version and return it."""
         self.read().createOrReplaceTempView(view_name)
         return self.spark.table(view_name)
+
+
+BUCKET = "__bucket"
+KEYED_COMMIT_SCHEMA = (
+    "version STRING, committed_at TIMESTAMP_NTZ, batch_id BIGINT, "
+    "buckets ARRAY<STRUCT<bucket: INT, path: STRING>>"
+)
+
+
+class KeyedTable:
+    """A table kept current by replacing the rows of changed keys.
+
+    Rows are spread over ``buckets`` hash buckets of their key.  An upsert
+    rewrites only the buckets holding a changed key, in a new version folder,
+    and then appends a commit that maps every bucket to its current folder, so
+    untouched buckets are never rewritten.  Readers follow the latest commit
+    and never see a half-applied change.  Each commit records the batch id that
+    produced it: replaying a batch that already committed is a no-op, and
+    replaying one that failed before its commit overwrites its own folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: tuple[str, ...], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.buckets = buckets
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _latest(self):
+        try:
+            log = self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
+        except Exception:
+            return None
+        return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+
+    def committed_batches(self) -> set[int]:
+        try:
+            log = self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
+        except Exception:
+            return set()
+        return {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+
+    def read(self) -> DataFrame:
+        names = self.spark.createDataFrame([], self.schema).columns
+        latest = self._latest()
+        paths = [] if latest is None else [b["path"] for b in latest["buckets"]]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*names)
+
+    def upsert(self, changed_keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
+        """Replace all rows whose key is in ``changed_keys`` by the rows of ``rows``
+        with those keys (keys compare NULL-safely)."""
+        if batch_id in self.committed_batches():
+            return
+        names = self.spark.createDataFrame([], self.schema).columns
+        keys = changed_keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket())
+        touched = sorted(r[BUCKET] for r in keys.select(BUCKET).distinct().collect())
+        latest = self._latest()
+        current = {} if latest is None else {b["bucket"]: b["path"] for b in latest["buckets"]}
+        version = f"b{batch_id:012d}"
+        folder = f"{self.root}/versions/{version}"
+        if touched:
+            old_paths = [current[b] for b in touched if b in current]
+            own = [rows[k].eqNullSafe(keys[k]) for k in self.keys]
+            fresh = rows.join(keys.drop(BUCKET), on=own, how="left_semi").select(*names)
+            fresh = fresh.withColumn(BUCKET, self._bucket())
+            if old_paths:
+                old = self.spark.read.schema(self.schema).parquet(*old_paths).select(*names)
+                kept = old.withColumn(BUCKET, self._bucket())
+                condition = [kept[k].eqNullSafe(keys[k]) for k in self.keys]
+                kept = kept.join(keys.drop(BUCKET), on=condition, how="left_anti")
+                fresh = kept.unionByName(fresh)
+            fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+            written = self.spark.read.parquet(folder).select(BUCKET).distinct().collect()
+            written = {r[BUCKET] for r in written}
+            for bucket in touched:
+                current.pop(bucket, None)
+                if bucket in written:
+                    current[bucket] = f"{folder}/{BUCKET}={bucket}"
+        commit = self.spark.createDataFrame(
+            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id,
+              [(b, p) for b, p in sorted(current.items())])],
+            KEYED_COMMIT_SCHEMA,
+        )
+        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
