@@ -458,3 +458,20 @@ def streaming_weekly_ledger_totals(spark: SparkSession, source_dir: str) -> Data
     s = load_sources(spark, source_dir)
     return stream_weekly_ledger_totals(spark, s.path("ledger"),
                                        _stream_settings(spark, "streaming_weekly_ledger_totals", source_dir), CONFIG)
+
+
+# ---------------------------------------------------------------- dashboards
+
+# An example of what a dashboard user may type: platform B bounces of the
+# winter months, cured within a 21-day window.
+DASHBOARD_SELECTOR = "is_nsf AND nsf_source = 'Turnkey'"
+DASHBOARD_MONTHS = (1, 2, 3, 10, 11, 12)
+DASHBOARD_WINDOW_DAYS = 21
+
+
+def report_slice_any_selector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly rates, exposure and cure curve for a selector typed by a dashboard user."""
+    from bouncebook.plans.slices import report_slice
+
+    return report_slice(pipeline(spark, source_dir).report, DASHBOARD_SELECTOR, DASHBOARD_MONTHS,
+                        DASHBOARD_WINDOW_DAYS, AS_OF)

@@ -613,6 +613,7 @@ REFERENCE_SQL: dict[str, str] = {
 
 # Streaming jobs end, once every row has arrived, where the batch definitions do.
 REFERENCE_SQL.update({
+    "nsf_report_incremental_refresh": REFERENCE_SQL["nsf_report_refresh"],
     "streaming_platform_a_nsfs": REFERENCE_SQL["platform_a_nsfs"],
     "streaming_platform_b_nsfs": REFERENCE_SQL["platform_b_nsfs"],
     "streaming_daily_loan_payments": REFERENCE_SQL["daily_loan_payments"],

@@ -52,9 +52,24 @@ def loan_day_attributes(
 class ReportPipeline:
     """Builds the report's stages from the raw sources, each stage once."""
 
-    def __init__(self, sources: Sources, cfg: ReportConfig | None = None):
+    def __init__(self, sources: Sources, cfg: ReportConfig | None = None, only_loans: DataFrame | None = None):
+        """``only_loans`` (a ``loan_id`` column, NULL meaning the NULL loan) limits the
+        transactions to those loans; bounce detection still reads every source,
+        because one platform id can tie rows of several loans together."""
         self.sources = sources
         self.cfg = cfg or ReportConfig()
+        self.only_loans = only_loans
+
+    def _scoped(self, rows: DataFrame, loan: F.Column) -> DataFrame:
+        if self.only_loans is None:
+            return rows
+        loans = self.only_loans.select(F.col("loan_id").alias("__scope_loan")).distinct()
+        return rows.join(loans, loan.eqNullSafe(loans["__scope_loan"]), "left_semi")
+
+    @cached_property
+    def payment_ledger(self) -> DataFrame:
+        """Ledger rows whose payments enter the report (all, or those of ``only_loans``)."""
+        return self._scoped(self.sources.ledger, nsf_events.posting_loan())
 
     @cached_property
     def nsf_events(self) -> DataFrame:
@@ -63,7 +78,8 @@ class ReportPipeline:
 
     @cached_property
     def flag_reasons(self) -> DataFrame:
-        return episodes.flag_reasons(self.nsf_events, self.sources.loan_snapshots, self.cfg)
+        scoped = self._scoped(self.nsf_events, F.col("loan_id"))
+        return episodes.flag_reasons(scoped, self.sources.loan_snapshots, self.cfg)
 
     @cached_property
     def flagged_nsfs(self) -> DataFrame:
@@ -79,7 +95,7 @@ class ReportPipeline:
 
     @cached_property
     def all_transactions(self) -> DataFrame:
-        return transactions.all_transactions(self.flagged_nsfs, self.sources.ledger, self.cfg)
+        return transactions.all_transactions(self.flagged_nsfs, self.payment_ledger, self.cfg)
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -94,9 +110,9 @@ class ReportPipeline:
         on snapshots, so reports that never read ``first_nsf`` skip the
         snapshot lookup entirely.
         """
-        unflagged = episodes.surviving_nsfs(self.nsf_events)
+        unflagged = episodes.surviving_nsfs(self._scoped(self.nsf_events, F.col("loan_id")))
         return transactions.report_transactions(
-            transactions.all_transactions(unflagged, self.sources.ledger, self.cfg), self.cfg
+            transactions.all_transactions(unflagged, self.payment_ledger, self.cfg), self.cfg
         )
 
     @cached_property
