@@ -28,8 +28,14 @@ CONFIG = ReportConfig(as_of=AS_OF)
 CURE_WINDOW_DAYS = 30
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def pipeline(spark: SparkSession, source_dir: str, cfg: ReportConfig = CONFIG) -> ReportPipeline:
-    return ReportPipeline(load_sources(spark, source_dir), cfg)
+    """The report pipeline over ``source_dir``; reused stages are checkpointed when the
+    session has a checkpoint folder."""
+    return ReportPipeline(load_sources(spark, source_dir), cfg, materialize=has_checkpoint_dir(spark))
 
 
 # ---------------------------------------------------------------- bounces
@@ -337,43 +343,36 @@ def candidate_plan_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def plan_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-to-one attribution of payment plans to episode-opening bounces."""
-    p = pipeline(spark, source_dir)
-    return plans.plan_matches(p.transactions, p.sources.payment_plans, CONFIG)
-
-
-def _nsf_payment_plans(p: ReportPipeline) -> DataFrame:
-    return plans.nsf_payment_plans(p.transactions, plans.plan_matches(p.transactions, p.sources.payment_plans,
-                                                                      p.cfg))
+    return pipeline(spark, source_dir).plan_matches
 
 
 def nsf_payment_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every episode-opening bounce with its plan or a no-plan flag."""
-    return _nsf_payment_plans(pipeline(spark, source_dir))
+    return pipeline(spark, source_dir).nsf_payment_plans
 
 
 def plan_uptake_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative plan uptake of episode-opening bounces, days 0 to 54."""
     p = pipeline(spark, source_dir)
-    return plans.plan_uptake_curve(p.transactions, _nsf_payment_plans(p), F.lit(True), p.cfg)
+    return plans.plan_uptake_curve(p.transactions, p.nsf_payment_plans, F.lit(True), p.cfg)
 
 
 def plan_uptake_curve_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative plan uptake of 14-day-cured episode-opening bounces, days 0 to 54."""
     p = pipeline(spark, source_dir)
-    return plans.plan_uptake_curve(p.transactions, _nsf_payment_plans(p), F.col("resolved"), p.cfg)
+    return plans.plan_uptake_curve(p.transactions, p.nsf_payment_plans, F.col("resolved"), p.cfg)
 
 
 def plan_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributed bounces by cohort year and plan category."""
-    return plans.plan_category_mix(_nsf_payment_plans(pipeline(spark, source_dir)))
+    return plans.plan_category_mix(pipeline(spark, source_dir).nsf_payment_plans)
 
 
 def unattributed_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plans no bounce received, and whether any was eligible."""
     p = pipeline(spark, source_dir)
-    matches = plans.plan_matches(p.transactions, p.sources.payment_plans, p.cfg)
     candidates = plans.candidate_plan_pairs(p.transactions, p.sources.payment_plans, p.cfg)
-    return plans.unattributed_plans(p.sources.payment_plans, matches, candidates)
+    return plans.unattributed_plans(p.sources.payment_plans, p.plan_matches, candidates)
 
 
 # ---------------------------------------------------------------- quality

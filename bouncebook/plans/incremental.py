@@ -103,7 +103,7 @@ class IncrementalReport:
         committed = self.table.committed_batches()
         last = max(committed) if committed else None
         batch_id = 0 if last is None else last + 1
-        full = ReportPipeline(load_sources(self.spark, sources), cfg)
+        full = ReportPipeline(load_sources(self.spark, sources), cfg, materialize=True)
         loans_now, days_now = loan_fingerprints(full), day_fingerprints(full)
         loans_before, days_before = self._previous(last)
 
@@ -119,7 +119,8 @@ class IncrementalReport:
             on_changed_days = self.table.read().join(changed_days, on="posted_date", how="left_semi")
             changed_loans = changed_loans.unionByName(on_changed_days.select("loan_id"))
         changed_loans = changed_loans.distinct().persist()
-        scoped = ReportPipeline(full.sources, cfg, only_loans=changed_loans)
+        scoped = ReportPipeline(full.sources, cfg, only_loans=changed_loans, materialize=True)
+        scoped.nsf_events = full.nsf_events
         self.table.upsert(changed_loans, scoped.report.select(*REPORT_COLUMNS), batch_id)
         changed_loans.unpersist()
         return batch_id

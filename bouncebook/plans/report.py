@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.config import ReportConfig
-from bouncebook.plans import episodes, nsf_events, transactions
+from bouncebook.plans import episodes, nsf_events, payment_plans, transactions
 from bouncebook.plans.attributes import (
     LOAN_COLUMNS, PORTFOLIO_COLUMNS, SNAPSHOT_COLUMNS, loan_attributes, portfolio_by_day, snapshot_attributes,
 )
@@ -52,13 +52,26 @@ def loan_day_attributes(
 class ReportPipeline:
     """Builds the report's stages from the raw sources, each stage once."""
 
-    def __init__(self, sources: Sources, cfg: ReportConfig | None = None, only_loans: DataFrame | None = None):
+    def __init__(self, sources: Sources, cfg: ReportConfig | None = None, only_loans: DataFrame | None = None,
+                 materialize: bool = False):
         """``only_loans`` (a ``loan_id`` column, NULL meaning the NULL loan) limits the
         transactions to those loans; bounce detection still reads every source,
-        because one platform id can tie rows of several loans together."""
+        because one platform id can tie rows of several loans together.
+
+        With ``materialize`` the stages that later steps read more than once
+        (bounces, flags, transactions, plan matches) are checkpointed to the
+        session's checkpoint folder as they are first used.  Later steps then
+        read the stored stage instead of recomputing it from the ledger in
+        every branch of the plan, and a lost executor does not send the job
+        back to the sources.
+        """
         self.sources = sources
         self.cfg = cfg or ReportConfig()
         self.only_loans = only_loans
+        self.materialize = materialize
+
+    def _stage(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     def _scoped(self, rows: DataFrame, loan: F.Column) -> DataFrame:
         if self.only_loans is None:
@@ -74,12 +87,12 @@ class ReportPipeline:
     @cached_property
     def nsf_events(self) -> DataFrame:
         s = self.sources
-        return nsf_events.nsf_events(s.charges_a, s.charges_b, s.charge_details_b, s.ledger, self.cfg)
+        return self._stage(nsf_events.nsf_events(s.charges_a, s.charges_b, s.charge_details_b, s.ledger, self.cfg))
 
     @cached_property
     def flag_reasons(self) -> DataFrame:
         scoped = self._scoped(self.nsf_events, F.col("loan_id"))
-        return episodes.flag_reasons(scoped, self.sources.loan_snapshots, self.cfg)
+        return self._stage(episodes.flag_reasons(scoped, self.sources.loan_snapshots, self.cfg))
 
     @cached_property
     def flagged_nsfs(self) -> DataFrame:
@@ -100,7 +113,7 @@ class ReportPipeline:
     @cached_property
     def transactions(self) -> DataFrame:
         """The 17 transaction columns of the report."""
-        return transactions.report_transactions(self.all_transactions, self.cfg)
+        return self._stage(transactions.report_transactions(self.all_transactions, self.cfg))
 
     @cached_property
     def unflagged_transactions(self) -> DataFrame:
@@ -111,9 +124,19 @@ class ReportPipeline:
         snapshot lookup entirely.
         """
         unflagged = episodes.surviving_nsfs(self._scoped(self.nsf_events, F.col("loan_id")))
-        return transactions.report_transactions(
+        return self._stage(transactions.report_transactions(
             transactions.all_transactions(unflagged, self.payment_ledger, self.cfg), self.cfg
-        )
+        ))
+
+    @cached_property
+    def plan_matches(self) -> DataFrame:
+        """One-to-one attribution of payment plans to episode-opening bounces."""
+        return self._stage(payment_plans.plan_matches(self.transactions, self.sources.payment_plans, self.cfg))
+
+    @cached_property
+    def nsf_payment_plans(self) -> DataFrame:
+        """Every episode-opening bounce with its plan or empty plan columns."""
+        return payment_plans.nsf_payment_plans(self.transactions, self.plan_matches)
 
     @cached_property
     def loan_attributes(self) -> DataFrame:
