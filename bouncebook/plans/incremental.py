@@ -100,8 +100,7 @@ class IncrementalReport:
     def refresh(self, sources: str | Mapping[str, str], cfg: ReportConfig | None = None) -> int:
         """Bring the stored report up to date with ``sources``; returns the run's batch id."""
         cfg = cfg or ReportConfig()
-        committed = self.table.committed_batches()
-        last = max(committed) if committed else None
+        last = self.table.last_batch()
         batch_id = 0 if last is None else last + 1
         full = ReportPipeline(load_sources(self.spark, sources), cfg, materialize=True)
         loans_now, days_now = loan_fingerprints(full), day_fingerprints(full)

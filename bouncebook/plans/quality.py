@@ -12,20 +12,25 @@ from bouncebook.sources.tables import Sources
 
 
 def key_quality(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Row count, NULL keys, distinct non-NULL keys and exact duplicate rows of one table."""
-    counts = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("null_key_rows"),
+    """Row count, NULL keys, distinct non-NULL keys and exact duplicate rows of one table.
+
+    Whole rows are counted per distinct row first -- partial aggregation folds
+    repeated copies before the shuffle, however many there are -- and every
+    figure is then taken from that smaller table: one full shuffle per table.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return copies.agg(
+        F.sum("__copies").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__copies"))), F.lit(0)).alias("null_key_rows"),
         F.count_distinct(F.col(key)).alias("distinct_keys"),
-    )
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("__distinct_rows"))
-    return counts.join(distinct_rows, how="inner").select(
+        F.count(F.lit(1)).alias("__distinct_rows"),
+    ).select(
         F.lit(table_name).alias("table_name"),
         F.lit(key).alias("key_column"),
-        "row_count",
-        "null_key_rows",
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+        F.col("null_key_rows").cast("long").alias("null_key_rows"),
         "distinct_keys",
-        (F.col("row_count") - F.col("__distinct_rows")).alias("duplicate_rows"),
+        (F.coalesce(F.col("row_count"), F.lit(0)) - F.col("__distinct_rows")).cast("long").alias("duplicate_rows"),
     )
 
 

@@ -125,12 +125,19 @@ class KeyedTable:
             return None
         return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
 
-    def committed_batches(self) -> set[int]:
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
+            return self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
         except Exception:
-            return set()
-        return {r["batch_id"] for r in log.select("batch_id").distinct().collect()}
+            return None
+
+    def is_committed(self, batch_id: int) -> bool:
+        log = self._log()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def last_batch(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def read(self) -> DataFrame:
         names = self.spark.createDataFrame([], self.schema).columns
@@ -143,7 +150,7 @@ class KeyedTable:
     def upsert(self, changed_keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows whose key is in ``changed_keys`` by the rows of ``rows``
         with those keys (keys compare NULL-safely)."""
-        if batch_id in self.committed_batches():
+        if self.is_committed(batch_id):
             return
         names = self.spark.createDataFrame([], self.schema).columns
         keys = changed_keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket())
