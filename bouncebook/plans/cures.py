@@ -76,4 +76,4 @@ def cure_curve(
         "posted_year",
         ratio(F.col("cured_amount"), F.col("year_amount")).alias("amount_cure_rate"),
         ratio(F.col("cured_count"), F.col("year_count")).alias("count_cure_rate"),
-    )
+    ).orderBy("days_since_nsf", F.col("posted_year").asc_nulls_first())

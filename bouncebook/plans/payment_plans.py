@@ -182,7 +182,7 @@ def plan_uptake_curve(
         "plan_category",
         ratio(F.col("plan_amount"), F.col("year_amount")).alias("amount_pp_rate"),
         ratio(F.col("plan_count"), F.col("year_count")).alias("count_pp_rate"),
-    )
+    ).orderBy("days_since_nsf", F.col("posted_year").asc_nulls_first(), F.col("plan_category").asc_nulls_first())
 
 
 def plan_category_mix(nsf_plans: DataFrame) -> DataFrame:

@@ -164,6 +164,23 @@ class ReportPipeline:
         """The 46-column report: one row per report transaction."""
         return self.enrich(self.transactions).select(*REPORT_COLUMNS)
 
+    def register_views(self, prefix: str = "") -> dict[str, DataFrame]:
+        """Create or replace temporary views of the intermediate stages, for ad-hoc SQL.
+
+        Views: ``nsf_events``, ``flagged_nsfs``, ``all_transactions``,
+        ``plan_matches`` and ``nsf_payment_plans`` (each with ``prefix``).
+        """
+        frames = {
+            "nsf_events": self.nsf_events,
+            "flagged_nsfs": self.flagged_nsfs,
+            "all_transactions": self.all_transactions,
+            "plan_matches": self.plan_matches,
+            "nsf_payment_plans": self.nsf_payment_plans,
+        }
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(f"{prefix}{name}")
+        return frames
+
     def report_on(self, rows: DataFrame) -> DataFrame:
         """The report over given transaction rows (used by targeted refreshes)."""
         return self.enrich(rows).select(*REPORT_COLUMNS)

@@ -40,3 +40,11 @@ def test_refresh_round_trip(spark, scratch):
         run_report(spark, broken, target, view_name="report_round_trip")
     assert stored_report(spark, target).count() == len(rows)
     assert publish_report(spark, target, "report_round_trip").count() == len(rows)
+
+
+def test_register_views(spark):
+    from bouncebook.jobs import pipeline
+
+    frames = pipeline(spark, data_dir("sf0.001")).register_views(prefix="check_")
+    for name, frame in frames.items():
+        assert spark.table(f"check_{name}").count() == frame.count()
