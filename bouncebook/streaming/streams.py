@@ -9,11 +9,12 @@ that readers can query at any time.
   must still be folded into its day, so the state keeps one entry per output
   row, the same size as the result itself.
 * Bounce detection needs joins and a top-1 choice whose inputs may arrive in
-  any order.  Each micro-batch appends the arrived rows to per-batch folders,
-  finds the keys the batch can change, recomputes exactly those keys from all
-  arrived rows with the batch functions, and replaces them in the result.  A
-  replayed batch overwrites its own folder and commit, so a restart neither
-  loses nor duplicates rows.
+  any order.  Each micro-batch stores the arrived rows in a per-batch folder,
+  bucketed by the key later lookups use, finds the keys the batch can change,
+  reads back only those keys' buckets, recomputes exactly those keys with the
+  batch functions and replaces them in the result.  A replayed batch
+  overwrites its own folder and commit, so a restart neither loses nor
+  duplicates rows.
 """
 
 from __future__ import annotations
@@ -94,16 +95,35 @@ def _tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _append_arrived(batch: DataFrame, name: str, batch_id: int, settings: StreamSettings) -> DataFrame:
-    rows = batch.where(F.col("__source") == name).select(f"{name}.*")
-    rows.write.mode("overwrite").parquet(f"{settings.arrived(name)}/batch={batch_id}")
-    return rows
+ARRIVAL_BUCKETS = 64
 
 
-def _all_arrived(spark: SparkSession, name: str, settings: StreamSettings) -> DataFrame:
-    return spark.read.schema(SOURCE_SCHEMAS[name]).option("basePath", settings.arrived(name)).parquet(
-        f"{settings.arrived(name)}/batch=*"
-    ).select(*spark.createDataFrame([], SOURCE_SCHEMAS[name]).columns)
+def _key_bucket(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(ARRIVAL_BUCKETS)).cast("int")
+
+
+def _append_arrived(rows: DataFrame, name: str, key: str, batch_id: int, settings: StreamSettings) -> None:
+    """Store a batch's rows of one source, bucketed by ``key`` so later lookups of a
+    few keys read only their buckets.  A replayed batch overwrites its own folder."""
+    rows.withColumn("__bucket", _key_bucket(key)).write.mode("overwrite").partitionBy("__bucket").parquet(
+        f"{settings.arrived(name)}/batch={batch_id}"
+    )
+
+
+def _arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: DataFrame,
+                 settings: StreamSettings) -> DataFrame:
+    """All arrived rows of one source whose ``key`` is among ``keys`` (one column)."""
+    wanted = keys.select(F.col(keys.columns[0]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+    buckets = sorted(r[0] for r in wanted.select(_key_bucket("__key")).distinct().collect())
+    columns = spark.createDataFrame([], schema).columns
+    if not buckets:
+        return spark.createDataFrame([], schema)
+    pattern = f"{settings.arrived(name)}/batch=*/__bucket={{{','.join(str(b) for b in buckets)}}}"
+    try:
+        found = spark.read.schema(schema).parquet(pattern).select(*columns)
+    except Exception:
+        return spark.createDataFrame([], schema)
+    return found.join(wanted, found[key] == wanted["__key"], "left_semi")
 
 
 def _foreach_batch(spark: SparkSession, streams: dict[str, DataFrame], settings: StreamSettings,
@@ -134,22 +154,36 @@ def stream_platform_a_nsfs(
         "ledger": events.reversal_legs(source_stream(spark, ledger, "ledger", settings.max_files_per_trigger), cfg),
     }
 
+    leg_ids = "money_transfer_id STRING, correlation_guid STRING"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_charges = _append_arrived(batch, "charges_a", batch_id, settings)
-        new_legs = _append_arrived(batch, "ledger", batch_id, settings)
-        charges, legs = _all_arrived(spark, "charges_a", settings), _all_arrived(spark, "ledger", settings)
+        new_charges = batch.where(F.col("__source") == "charges_a").select("charges_a.*")
+        new_legs = batch.where(F.col("__source") == "ledger").select("ledger.*")
+        _append_arrived(new_charges, "charges_a", "money_transfer_id", batch_id, settings)
+        _append_arrived(new_legs, "ledger", "money_transfer_id", batch_id, settings)
+        # Legs indexed by platform A id, to find every transfer that shares an id.
+        _append_arrived(new_legs.select("money_transfer_id", "correlation_guid"), "leg_ids", "correlation_guid",
+                        batch_id, settings)
         transfers = new_charges.select("money_transfer_id").unionByName(new_legs.select("money_transfer_id"))
-        ids = legs.join(transfers.distinct(), on="money_transfer_id", how="left_semi").select(
-            F.col("correlation_guid").alias("ario_transaction_id")
-        ).distinct()
-        id_legs = legs.join(ids, legs["correlation_guid"].eqNullSafe(ids["ario_transaction_id"]), "left_semi")
+        touched_legs = _arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", transfers,
+                                    settings)
+        ids = touched_legs.select(F.col("correlation_guid").alias("ario_transaction_id")).distinct().persist()
+        id_legs = _arrived_for(spark, "leg_ids", leg_ids, "correlation_guid", ids, settings)
+        if ids.where(F.col("ario_transaction_id").isNull()).limit(1).count():
+            # All legs without an id form one group: include every such leg.
+            id_legs = id_legs.unionByName(
+                spark.read.schema(leg_ids).parquet(f"{settings.arrived('leg_ids')}/batch=*/__bucket=*")
+                .select("money_transfer_id", "correlation_guid").where(F.col("correlation_guid").isNull())
+            )
         id_transfers = id_legs.select("money_transfer_id").distinct()
         rows = events.platform_a_nsfs(
-            charges.join(id_transfers, on="money_transfer_id", how="left_semi"),
-            legs.join(id_transfers, on="money_transfer_id", how="left_semi"),
+            _arrived_for(spark, "charges_a", SOURCE_SCHEMAS["charges_a"], "money_transfer_id", id_transfers,
+                         settings),
+            _arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", id_transfers, settings),
             cfg,
         )
         table.upsert(ids, rows, batch_id)
+        ids.unpersist()
         batch.unpersist()
 
     _foreach_batch(spark, streams, settings, handle)
@@ -179,23 +213,26 @@ def stream_platform_b_nsfs(
         "ledger": source_stream(spark, ledger, "ledger", mf).where(F.col("tk_transaction_guid").isNotNull()),
     }
 
+    keys = {"charges_b": "transaction_guid", "charge_details_b": "nsf_transaction_guid",
+            "ledger": "tk_transaction_guid"}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = {name: _append_arrived(batch, name, batch_id, settings) for name in streams}
+        new = {name: batch.where(F.col("__source") == name).select(f"{name}.*") for name in streams}
+        for name, key in keys.items():
+            _append_arrived(new[name], name, key, batch_id, settings)
         guids = (
             new["charges_b"].select("transaction_guid")
             .unionByName(new["charge_details_b"].select(F.col("nsf_transaction_guid").alias("transaction_guid")))
             .unionByName(new["ledger"].select(F.col("tk_transaction_guid").alias("transaction_guid")))
             .where(F.col("transaction_guid").isNotNull())
             .distinct()
+            .persist()
         )
-        charges = _all_arrived(spark, "charges_b", settings).join(guids, on="transaction_guid", how="left_semi")
-        details = _all_arrived(spark, "charge_details_b", settings)
-        details = details.join(guids, details["nsf_transaction_guid"] == guids["transaction_guid"], "left_semi")
-        ledger_rows = _all_arrived(spark, "ledger", settings)
-        ledger_rows = ledger_rows.join(guids, ledger_rows["tk_transaction_guid"] == guids["transaction_guid"],
-                                       "left_semi")
-        rows = events.platform_b_nsfs(charges, details, ledger_rows, cfg)
+        arrived = {name: _arrived_for(spark, name, SOURCE_SCHEMAS[name], key, guids, settings)
+                   for name, key in keys.items()}
+        rows = events.platform_b_nsfs(arrived["charges_b"], arrived["charge_details_b"], arrived["ledger"], cfg)
         table.upsert(guids.select(F.col("transaction_guid").alias("tk_transaction_id")), rows, batch_id)
+        guids.unpersist()
         batch.unpersist()
 
     _foreach_batch(spark, streams, settings, handle)
