@@ -274,6 +274,16 @@ def nsf_rate_by_repayment_schedule(spark: SparkSession, source_dir: str) -> Data
     return _rate_by(spark, source_dir, ["posted_year", "repayment_schedule"], loans=True, snapshots=False)
 
 
+def nsf_rate_by_age_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounce dollar rate by loan age band at posting and ISO year."""
+    return _rate_by(spark, source_dir, ["posted_year", "age_bucket"], loans=False, snapshots=True)
+
+
+def nsf_rate_by_balance_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bounce dollar rate by outstanding-balance band at posting and ISO year."""
+    return _rate_by(spark, source_dir, ["posted_year", "balance_bucket"], loans=False, snapshots=True)
+
+
 def first_nsf_rate_by_client_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Episode-opening bounces per payment by client type and month."""
     p = pipeline(spark, source_dir)

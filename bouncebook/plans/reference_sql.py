@@ -537,6 +537,8 @@ REFERENCE_SQL: dict[str, str] = {
     "nsf_rate_by_sales_bucket": _rate_by("posted_year, sales_bucket"),
     "nsf_rate_by_term_bucket": _rate_by("posted_year, term_bucket"),
     "nsf_rate_by_repayment_schedule": _rate_by("posted_year, repayment_schedule"),
+    "nsf_rate_by_age_bucket": _rate_by("posted_year, age_bucket"),
+    "nsf_rate_by_balance_bucket": _rate_by("posted_year, balance_bucket"),
     "first_nsf_rate_by_client_type": _with("""
         SELECT posted_year, posted_month, client_type,
                CAST(count(CASE WHEN pymt_type = 'Payment' THEN 1 END) AS BIGINT) AS payment_count,
