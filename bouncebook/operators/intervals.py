@@ -28,6 +28,7 @@ def interval_lookup(
     *,
     open_ended: bool,
     bucket_days: int = 30,
+    max_span_buckets: int = 36,
 ) -> DataFrame:
     """Interval of the same ``key`` in force on each ``(key, day)`` pair.
 
@@ -50,17 +51,16 @@ def interval_lookup(
     first_day = F.when(midnight(start_day) == F.col(start), start_day).otherwise(F.date_add(start_day, 1))
     last_day = F.to_date(F.col(end))
     lo, hi = _bucket_of(first_day, bucket_days), _bucket_of(last_day, bucket_days)
-    bounded = (
-        intervals.where(F.col(end).isNotNull() & (lo <= hi))
-        .withColumn(_BUCKET, F.explode(F.sequence(lo, hi)))
-    )
+    short = F.col(end).isNotNull() & (lo <= hi) & (hi - lo <= max_span_buckets)
+    bounded = intervals.where(short).withColumn(_BUCKET, F.explode(F.sequence(lo, hi)))
     covered = (F.col(start) <= at) & (at <= F.col(end))
     candidates = lookups.join(bounded, on=[key, _BUCKET], how="inner").where(covered).drop(_BUCKET)
-    if open_ended:
-        current = intervals.where(F.col(end).isNull())
-        candidates = candidates.unionByName(
-            lookups.drop(_BUCKET).join(current, on=key, how="inner").where(F.col(start) <= at)
-        )
+    long_span = F.col(end).isNotNull() & (lo <= hi) & (hi - lo > max_span_buckets)
+    by_key = intervals.where((F.col(end).isNull() | long_span) if open_ended else long_span)
+    reaches = F.col(end).isNull() | (at <= F.col(end))
+    candidates = candidates.unionByName(
+        lookups.drop(_BUCKET).join(by_key, on=key, how="inner").where((F.col(start) <= at) & reaches)
+    )
     return top1(candidates, [key, day], pick)
 
 

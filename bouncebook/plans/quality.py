@@ -47,7 +47,7 @@ _SNAPSHOT_ROW = (
 )
 
 
-def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> DataFrame:
+def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30, max_span_buckets: int = 36) -> DataFrame:
     """Pairs of versions of one loan whose validity intervals overlap beyond a shared end point.
 
     x comes before y when it starts earlier, or starts at the same time and
@@ -59,7 +59,7 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> D
     Identical rows are first collapsed with a multiplicity, so no row id is
     needed.  Bounded versions are spread over ``bucket_days`` buckets of the
     span they cover and met only by versions starting in those buckets; open
-    versions, a handful per loan, join on the loan alone.  A loan with a long
+    versions and the rare very long ones, a handful per loan, join on the loan alone.  A loan with a long
     history is therefore never compared all against all.
     """
     rows = (
@@ -80,7 +80,9 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> D
         "driven_ubl_guid", F.col("row").alias("y"), F.col("copies").alias("y_copies"),
         F.col("dbt_valid_from").alias("y_from"), bucket(F.col("dbt_valid_from")).alias("__bucket"),
     )
-    bounded = first.where(F.col("x_to").isNotNull() & (F.col("x_from") < F.col("x_to"))).withColumn(
+    span = bucket(F.col("x_to")) - bucket(F.col("x_from"))
+    short = F.col("x_to").isNotNull() & (F.col("x_from") < F.col("x_to")) & (span <= max_span_buckets)
+    bounded = first.where(short).withColumn(
         "__bucket", F.explode(F.sequence(bucket(F.col("x_from")), bucket(F.col("x_to"))))
     )
     # y starts inside x: x_from <= y_from < x_to (NULL x_to unbounded).
@@ -89,7 +91,7 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> D
     )
     pairs = bounded.join(second, on=["driven_ubl_guid", "__bucket"], how="inner").where(inside).drop("__bucket")
     pairs = pairs.unionByName(
-        first.where(F.col("x_to").isNull())
+        first.where(F.col("x_to").isNull() | (span > max_span_buckets))
         .join(second.drop("__bucket"), on="driven_ubl_guid", how="inner")
         .where(inside)
     )

@@ -37,7 +37,8 @@ def _intervals(rng):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("open_ended", [True, False])
-def test_interval_lookup_matches_brute_force(spark, seed, open_ended):
+@pytest.mark.parametrize("max_span", [36, 2])
+def test_interval_lookup_matches_brute_force(spark, seed, open_ended, max_span):
     rng = random.Random(seed)
     versions = _intervals(rng)
     keys = sorted({(loan, (BASE + dt.timedelta(days=rng.randint(-5, 400))).date())
@@ -46,6 +47,7 @@ def test_interval_lookup_matches_brute_force(spark, seed, open_ended):
     got = interval_lookup(
         frame(spark, keys, "loan STRING, day DATE"), "loan", "day", frame(spark, versions, schema), "vf", "vt",
         [F.col("upd").desc_nulls_first(), F.col("vf").desc(), F.col("name")], open_ended=open_ended, bucket_days=7,
+        max_span_buckets=max_span,
     )
     got = {(r["loan"], r["day"]): r["name"] for r in got.collect()}
     expected = {}
@@ -109,3 +111,17 @@ def test_filters_reach_the_ledger_scan(spark):
     plan = _physical_plan(jobs.daily_loan_payments(spark, data_dir("sf0.01")))
     assert "PushedFilters" in plan and "IsNotNull(posted_at)" in plan and "GreaterThan(debit_amount" in plan
     assert "ReadSchema: struct<loan_guid:string,correlation_id:string,correlation_guid:string" in plan
+
+
+@pytest.mark.parametrize("max_span", [0, 1, 36])
+def test_snapshot_overlaps_with_long_intervals_on_the_key_path(spark, max_span):
+    from bouncebook.plans.quality import snapshot_interval_overlaps
+    from bouncebook.plans.reference_sql import REFERENCE_SQL
+    from bouncebook.sources.tables import load_sources
+    from compare import diff, duckdb_rows
+
+    source_dir = data_dir("sf0.01")
+    got = snapshot_interval_overlaps(load_sources(spark, source_dir).loan_snapshots, bucket_days=7,
+                                     max_span_buckets=max_span)
+    expected = duckdb_rows(REFERENCE_SQL["snapshot_interval_overlaps"], source_dir)[1]
+    assert not diff([tuple(r) for r in got.collect()], expected)
