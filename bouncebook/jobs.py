@@ -364,13 +364,13 @@ def nsf_payment_plans(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_uptake_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative plan uptake of episode-opening bounces, days 0 to 54."""
     p = pipeline(spark, source_dir)
-    return plans.plan_uptake_curve(p.transactions, p.nsf_payment_plans, F.lit(True), p.cfg)
+    return plans.plan_uptake_curve(p.staged_transactions, p.nsf_payment_plans, F.lit(True), p.cfg)
 
 
 def plan_uptake_curve_resolved(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative plan uptake of 14-day-cured episode-opening bounces, days 0 to 54."""
     p = pipeline(spark, source_dir)
-    return plans.plan_uptake_curve(p.transactions, p.nsf_payment_plans, F.col("resolved"), p.cfg)
+    return plans.plan_uptake_curve(p.staged_transactions, p.nsf_payment_plans, F.col("resolved"), p.cfg)
 
 
 def plan_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -381,7 +381,7 @@ def plan_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def unattributed_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plans no bounce received, and whether any was eligible."""
     p = pipeline(spark, source_dir)
-    candidates = plans.candidate_plan_pairs(p.transactions, p.sources.payment_plans, p.cfg)
+    candidates = plans.candidate_plan_pairs(p.staged_transactions, p.sources.payment_plans, p.cfg)
     return plans.unattributed_plans(p.sources.payment_plans, p.plan_matches, candidates)
 
 

@@ -59,7 +59,8 @@ class ReportPipeline:
         because one platform id can tie rows of several loans together.
 
         With ``materialize`` the stages that later steps read more than once
-        (bounces, flags, transactions, plan matches) are checkpointed to the
+        (bounces, enriched rows, transactions feeding plan attribution, plan
+        matches) are checkpointed to the
         session's checkpoint folder as they are first used.  Later steps then
         read the stored stage instead of recomputing it from the ledger in
         every branch of the plan, and a lost executor does not send the job
@@ -92,7 +93,7 @@ class ReportPipeline:
     @cached_property
     def flag_reasons(self) -> DataFrame:
         scoped = self._scoped(self.nsf_events, F.col("loan_id"))
-        return self._stage(episodes.flag_reasons(scoped, self.sources.loan_snapshots, self.cfg))
+        return episodes.flag_reasons(scoped, self.sources.loan_snapshots, self.cfg)
 
     @cached_property
     def flagged_nsfs(self) -> DataFrame:
@@ -113,7 +114,12 @@ class ReportPipeline:
     @cached_property
     def transactions(self) -> DataFrame:
         """The 17 transaction columns of the report."""
-        return self._stage(transactions.report_transactions(self.all_transactions, self.cfg))
+        return transactions.report_transactions(self.all_transactions, self.cfg)
+
+    @cached_property
+    def staged_transactions(self) -> DataFrame:
+        """``transactions``, checkpointed once for steps that read them several times."""
+        return self._stage(self.transactions)
 
     @cached_property
     def unflagged_transactions(self) -> DataFrame:
@@ -124,19 +130,21 @@ class ReportPipeline:
         snapshot lookup entirely.
         """
         unflagged = episodes.surviving_nsfs(self._scoped(self.nsf_events, F.col("loan_id")))
-        return self._stage(transactions.report_transactions(
+        return transactions.report_transactions(
             transactions.all_transactions(unflagged, self.payment_ledger, self.cfg), self.cfg
-        ))
+        )
 
     @cached_property
     def plan_matches(self) -> DataFrame:
         """One-to-one attribution of payment plans to episode-opening bounces."""
-        return self._stage(payment_plans.plan_matches(self.transactions, self.sources.payment_plans, self.cfg))
+        return self._stage(
+            payment_plans.plan_matches(self.staged_transactions, self.sources.payment_plans, self.cfg)
+        )
 
     @cached_property
     def nsf_payment_plans(self) -> DataFrame:
         """Every episode-opening bounce with its plan or empty plan columns."""
-        return payment_plans.nsf_payment_plans(self.transactions, self.plan_matches)
+        return payment_plans.nsf_payment_plans(self.staged_transactions, self.plan_matches)
 
     @cached_property
     def loan_attributes(self) -> DataFrame:
@@ -149,7 +157,12 @@ class ReportPipeline:
 
     def enrich(self, rows: DataFrame, *, loans: bool = True, snapshots: bool = True,
                portfolio: bool = True) -> DataFrame:
-        """``rows`` with the chosen attribute groups appended, one row out per row in."""
+        """``rows`` with the chosen attribute groups appended, one row out per row in.
+
+        ``rows`` are read twice (their keys, then the rows themselves), so they
+        are checkpointed first when the pipeline materializes stages.
+        """
+        rows = self._stage(rows)
         keys = rows.select("loan_id", "posted_date").distinct()
         attrs = loan_day_attributes(
             keys,
