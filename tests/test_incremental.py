@@ -4,6 +4,7 @@ The earlier sources are cut from the test tables by Spark in the test: rows
 created or posted after a cut-off day arrive only in the later sources.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from bouncebook.plans.incremental import IncrementalReport
@@ -25,8 +26,9 @@ def _earlier_sources(spark, source_dir, folder):
     return folder
 
 
-def test_incremental_refresh_equals_full_rebuild(spark, scratch):
-    source_dir = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_incremental_refresh_equals_full_rebuild(spark, scratch, scale):
+    source_dir = data_dir(scale)
     earlier = _earlier_sources(spark, source_dir, f"{scratch}/earlier")
     report = IncrementalReport(spark, f"{scratch}/store", buckets=16)
     first = report.refresh(earlier)
