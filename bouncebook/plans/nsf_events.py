@@ -111,12 +111,19 @@ def detail_resolutions(charge_details_b: DataFrame) -> DataFrame:
     )
 
 
-def ledger_ids_of_platform_b(ledger: DataFrame) -> DataFrame:
-    """Greatest platform A id posted on the ledger for each platform B transaction."""
-    return (
-        ledger.where(F.col("tk_transaction_guid").isNotNull())
-        .groupBy(F.col("tk_transaction_guid").alias("transaction_guid"))
-        .agg(F.max("correlation_guid").alias("ario_transaction_id"))
+def ledger_ids_of_platform_b(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Greatest platform A id posted on the ledger for each of the given platform B transactions.
+
+    The ledger's platform B postings are first narrowed to the bounced
+    transactions (a semi-join, for which Spark can push a runtime Bloom filter
+    into the ledger scan), so only their few legs are shuffled and aggregated.
+    """
+    wanted = transactions.select("transaction_guid").distinct()
+    legs = ledger.where(F.col("tk_transaction_guid").isNotNull()).join(
+        wanted, F.col("tk_transaction_guid") == wanted["transaction_guid"], "left_semi"
+    )
+    return legs.groupBy(F.col("tk_transaction_guid").alias("transaction_guid")).agg(
+        F.max("correlation_guid").alias("ario_transaction_id")
     )
 
 
@@ -132,7 +139,7 @@ def platform_b_nsfs(
          F.col("is_nsf_resolved").asc_nulls_last(), F.col("description").asc_nulls_last()],
     )
     joined = first.join(detail_resolutions(charge_details_b), on="transaction_guid", how="left").join(
-        ledger_ids_of_platform_b(ledger), on="transaction_guid", how="left"
+        ledger_ids_of_platform_b(ledger, first), on="transaction_guid", how="left"
     )
     return joined.select(
         F.col("driven_loan_guid").alias("loan_id"),
@@ -170,12 +177,17 @@ def unmatched_charges_a(charges_a: DataFrame, ledger: DataFrame, cfg: ReportConf
 
 def unmatched_charges_b(charges_b: DataFrame, ledger: DataFrame, cfg: ReportConfig) -> DataFrame:
     """Platform B transactions of the history window that never reached the ledger."""
-    posted = ledger.where(F.col("tk_transaction_guid").isNotNull()).select(
-        F.col("tk_transaction_guid").alias("transaction_guid")
-    )
     charges = history_charges_b(charges_b, cfg).where(F.col("transaction_guid").isNotNull())
-    return (
-        charges.groupBy("transaction_guid")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.min("effective_date").alias("earliest_effective_date"))
-        .join(posted, on="transaction_guid", how="left_anti")
+    counted = charges.groupBy("transaction_guid").agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("effective_date").alias("earliest_effective_date")
+    )
+    # Only ledger postings of these transactions matter: narrow the ledger with a
+    # semi-join before the anti-join.
+    posted = (
+        ledger.where(F.col("tk_transaction_guid").isNotNull())
+        .join(counted.select("transaction_guid"), F.col("tk_transaction_guid") == F.col("transaction_guid"),
+              "left_semi")
+        .select(F.col("tk_transaction_guid").alias("transaction_guid"))
+        .distinct()
     )
+    return counted.join(posted, on="transaction_guid", how="left_anti")
