@@ -65,10 +65,11 @@ def source_stream(spark: SparkSession, location: str, name: str, max_files_per_t
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """Where a streaming job keeps its state and result."""
+    """Where a streaming job keeps its state and result, and how many new files of
+    each source one micro-batch takes (``None``: all that have arrived)."""
 
     root: str
-    max_files_per_trigger: int | None = 1
+    max_files_per_trigger: int | None = None
 
     @property
     def checkpoint(self) -> str:

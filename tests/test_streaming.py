@@ -43,8 +43,8 @@ def test_platform_streams_equal_batch_jobs(spark, scratch, scale):
         "ledger": _split(spark, scratch, "ledger", source_dir, "posted_at"),
     }
     live = {name: f"{scratch}/live/{name}" for name in parts}
-    settings_a = streams.StreamSettings(f"{scratch}/stream_a")
-    settings_b = streams.StreamSettings(f"{scratch}/stream_b")
+    settings_a = streams.StreamSettings(f"{scratch}/stream_a", max_files_per_trigger=1)
+    settings_b = streams.StreamSettings(f"{scratch}/stream_b", max_files_per_trigger=1)
     for round_parts in (slice(0, 2), slice(2, PARTS)):
         for name, folders in parts.items():
             _feed(spark, folders[round_parts], live[name])
@@ -61,8 +61,8 @@ def test_ledger_streams_fold_late_rows(spark, scratch):
     source_dir = data_dir("sf0.01")
     folders = _split(spark, scratch, "ledger", source_dir, "posted_at")
     live = f"{scratch}/live/ledger"
-    daily = streams.StreamSettings(f"{scratch}/daily")
-    weekly = streams.StreamSettings(f"{scratch}/weekly")
+    daily = streams.StreamSettings(f"{scratch}/daily", max_files_per_trigger=1)
+    weekly = streams.StreamSettings(f"{scratch}/weekly", max_files_per_trigger=1)
     for folder in folders:
         _feed(spark, [folder], live)
         payments = streams.stream_daily_loan_payments(spark, live, daily)
