@@ -484,3 +484,8 @@ def report_slice_any_selector(spark: SparkSession, source_dir: str) -> DataFrame
 
     return report_slice(pipeline(spark, source_dir).report, DASHBOARD_SELECTOR, DASHBOARD_MONTHS,
                         DASHBOARD_WINDOW_DAYS, AS_OF)
+
+
+def loan_episode_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per loan and delinquency episode: its length until the next one and its bounces."""
+    return episodes.episode_durations(pipeline(spark, source_dir).flagged_nsfs)

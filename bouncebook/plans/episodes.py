@@ -153,3 +153,49 @@ def surviving_nsfs(nsfs: DataFrame) -> DataFrame:
         .where(~F.col("loan_has_platform_b") | F.col("tk_transaction_id").isNotNull())
         .select(*NSF_COLUMNS[:-1], F.lit(None).cast("boolean").alias("is_first_nsf"), NSF_COLUMNS[-1])
     )
+
+
+def episode_durations(flagged: DataFrame) -> DataFrame:
+    """Delinquency episodes per loan: from a day with an episode-opening bounce to the next one.
+
+    Every bounce belongs to the latest episode start day at or before its own
+    day (bounces before a loan's first start belong to no episode).  One row per
+    (loan, start day): the next start day, the days between them (NULL while
+    the episode is open), and the episode's bounces, bounced dollars and
+    bounces the platform resolved.  NULL loans form one loan.
+
+    Bounces are matched to starts with the segmented as-of join, and the next
+    start comes from a window over the loan's start days only, so a loan with
+    a very long bounce history is not handled by one task.
+    """
+    from bouncebook.operators.asof import latest_at_or_before
+
+    key = F.concat(F.when(F.col("loan_id").isNull(), F.lit("1")).otherwise(F.lit("0")),
+                   F.coalesce(F.col("loan_id"), F.lit("")))
+    rows = flagged.withColumn("__episode_key", key).withColumn("__day", midnight(F.col("posted_date")))
+    starts = (
+        rows.where(F.col("is_first_nsf"))
+        .select("__episode_key", "loan_id", F.col("posted_date").alias("episode_start"))
+        .distinct()
+    )
+    starts = starts.withColumn("__start_at", midnight(F.col("episode_start")))
+    matched = latest_at_or_before(
+        rows.select("__episode_key", "__day", "amount", "platform_resolved"),
+        starts.select("__episode_key", "__start_at", "episode_start"),
+        "__episode_key", "__day", "__episode_key", "__start_at", ["episode_start"], "__matched_at",
+    ).where(F.col("episode_start").isNotNull())
+    counts = matched.groupBy("__episode_key", "episode_start").agg(
+        F.count(F.lit(1)).alias("nsf_count"),
+        F.sum("amount").cast("decimal(38,2)").alias("nsf_amount"),
+        F.count(F.when(F.col("platform_resolved"), F.lit(1))).alias("cured_count"),
+    )
+    by_loan = Window.partitionBy("__episode_key").orderBy("episode_start")
+    return (
+        starts.withColumn("next_episode_start", F.lead("episode_start").over(by_loan))
+        .join(counts, on=["__episode_key", "episode_start"], how="inner")
+        .select(
+            "loan_id", "episode_start", "next_episode_start",
+            F.datediff("next_episode_start", "episode_start").alias("episode_days"),
+            "nsf_count", "nsf_amount", "cured_count",
+        )
+    )

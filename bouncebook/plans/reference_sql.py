@@ -537,6 +537,21 @@ REFERENCE_SQL: dict[str, str] = {
     "nsf_rate_by_sales_bucket": _rate_by("posted_year, sales_bucket"),
     "nsf_rate_by_term_bucket": _rate_by("posted_year, term_bucket"),
     "nsf_rate_by_repayment_schedule": _rate_by("posted_year, repayment_schedule"),
+    "loan_episode_durations": _with("""
+        , starts AS (SELECT DISTINCT loan_id, posted_date AS episode_start FROM flagged WHERE is_first_nsf),
+        spans AS (
+            SELECT s.*, lead(episode_start) OVER (PARTITION BY loan_id ORDER BY episode_start) AS next_episode_start
+            FROM starts s)
+        SELECT sp.loan_id, sp.episode_start, sp.next_episode_start,
+               CAST(date_diff('day', sp.episode_start, sp.next_episode_start) AS INTEGER) AS episode_days,
+               CAST(count(*) AS BIGINT) AS nsf_count, CAST(sum(f.amount) AS DECIMAL(38,2)) AS nsf_amount,
+               CAST(count(CASE WHEN f.platform_resolved THEN 1 END) AS BIGINT) AS cured_count
+        FROM spans sp
+        JOIN flagged f
+          ON f.loan_id IS NOT DISTINCT FROM sp.loan_id
+         AND f.posted_date >= sp.episode_start
+         AND (sp.next_episode_start IS NULL OR f.posted_date < sp.next_episode_start)
+        GROUP BY sp.loan_id, sp.episode_start, sp.next_episode_start"""),
     "nsf_rate_by_age_bucket": _rate_by("posted_year, age_bucket"),
     "nsf_rate_by_balance_bucket": _rate_by("posted_year, balance_bucket"),
     "first_nsf_rate_by_client_type": _with("""
