@@ -17,9 +17,6 @@ from pyspark.sql.types import BooleanType
 
 from bouncebook.plans import cures, rates
 
-SLICE_SCHEMA_COLUMNS = (
-    "panel", "posted_year", "posted_week", "days_since_nsf", "loan_id", "amount", "amount_rate", "count_rate",
-)
 _FORBIDDEN_WORDS = ("select", "exists", " in (select")
 
 
