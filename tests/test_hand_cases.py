@@ -235,3 +235,27 @@ def test_json_fields(spark, scratch):
     assert sales == {"m1": 50000, "m2": 72000, "m3": None, "m4": None}
     province = {r["guid"]: r["province"] for r in jobs.merchant_province(spark, folder).collect()}
     assert province == {"m1": " QC", "m2": None, "m3": None, "m4": None}
+
+
+def test_episode_durations(spark):
+    from bouncebook.plans.episodes import episode_durations
+
+    schema = ("loan_id STRING, ario_transaction_id STRING, tk_transaction_id STRING, posted_date DATE, "
+              "amount DECIMAL(28,2), platform_resolved BOOLEAN, description STRING, resolved_date TIMESTAMP_NTZ, "
+              "is_first_nsf BOOLEAN, nsf_source STRING")
+    rows = [
+        ("L", None, "t1", d("2024-01-02"), 10, True, None, None, True, "Turnkey"),
+        ("L", None, "t2", d("2024-01-02"), 20, False, None, None, True, "Turnkey"),
+        ("L", None, "t3", d("2024-01-09"), 30, True, None, None, False, "Turnkey"),
+        ("L", None, "t4", d("2024-02-01"), 40, False, None, None, True, "Turnkey"),
+        (None, "a1", None, d("2024-03-01"), 5, True, None, None, True, "Ario"),
+        ("M", None, "t5", d("2024-01-01"), 7, False, None, None, False, "Turnkey"),
+    ]
+    got = {(r["loan_id"], r["episode_start"].isoformat()): (
+        r["next_episode_start"] and r["next_episode_start"].isoformat(), r["episode_days"], r["nsf_count"],
+        float(r["nsf_amount"]), r["cured_count"]) for r in episode_durations(frame(spark, rows, schema)).collect()}
+    assert got == {
+        ("L", "2024-01-02"): ("2024-02-01", 30, 3, 60.0, 2),
+        ("L", "2024-02-01"): (None, None, 1, 40.0, 0),
+        (None, "2024-03-01"): (None, None, 1, 5.0, 1),
+    }
