@@ -1,0 +1,14 @@
+"""Broadcasts that are taken only after their size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Mark narrow rows for a broadcast join if there are at most `limit`; else Spark shuffles them.
+
+    `rows` is counted, so it should be a checkpoint or a plain table scan.
+    """
+    return F.broadcast(rows) if rows.count() <= limit else rows
