@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bouncebook.llm.tables import stored
+
 #: Everything in ASCII but digits and letters separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -32,7 +34,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     items with a null id mark words but are not listed.
     """
     phrases = _phrases(items, window)
-    found = phrase_matches(docs, phrases, window).checkpoint()
+    found = phrase_matches(docs, phrases, window).transform(stored)
     before = Window.partitionBy("doc_id", "text_key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     spans = found.where("exact").select("doc_id", "text_key", "start", "length").distinct()
@@ -67,14 +69,14 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, window: int) -> DataFram
         .join(counts, "term")
         .groupBy("phrase", "words").agg(F.min(F.struct("count", "term", "offset")).alias("key"))
         .select("phrase", "words", "key.term", "key.offset")
-        .checkpoint()
+        .transform(stored)
     )
     keys = rarest.select("term").distinct()
     from_word = F.greatest(F.col("at") - window + 1, F.lit(0))
     postings = reduce(DataFrame.union, [
         placed.join(in_scan(keys, i), "term").select("term", "doc_id", "text_key", "at", from_word.alias("from"), F.slice("words", from_word + 1, F.col("at") - from_word + window).alias("around"))
         for i in range(max(scans, 1))
-    ]).checkpoint()
+    ]).transform(stored)
     length, start = F.size("words"), F.col("at") - F.col("offset")
     there = F.when(start >= 0, F.translate(F.array_join(F.slice("around", F.greatest(start - F.col("from"), F.lit(0)) + 1, length), " "), CAPITALS, CAPITALS.lower()))
     exact = F.coalesce(there == F.col("phrase"), F.lit(False))
@@ -94,7 +96,7 @@ def _phrases(items: DataFrame, window: int) -> DataFrame:
         .select("item_id", F.explode(runs).alias("words"))
         .groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
         .select(F.array_join("words", " ").alias("phrase"), "words", "item_ids")
-        .checkpoint()
+        .transform(stored)
     )
 
 

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouncebook.llm.graph import components
-from bouncebook.llm.sizes import broadcast_if_small
+from bouncebook.llm.tables import broadcast_if_small, stored
 from bouncebook.llm.words import blocks, mix
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     component_id is null. Rows that share a doc_id count as one document when links are followed.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    points = texts.mapInArrow(_points, "doc_id long, n long, counts array<int>").checkpoint()
+    points = texts.mapInArrow(_points, "doc_id long, n long, counts array<int>").transform(stored)
     found = _links(texts.where("doc_id is not null"), points.where("doc_id is not null and n > 0"), percent)
     groups = components(found).select(F.col("id").alias("doc_id"), "component")
     return points.join(groups, "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
@@ -45,7 +45,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def _links(texts: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two documents connected by the similarity."""
-    met = _with_nodes(texts.mapInArrow(_first_groups(percent), "node int, doc_id long"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), "first < last")
+    met = _with_nodes(texts.mapInArrow(_first_groups(percent), "node int, doc_id long"), "first < last", first=F.min("doc_id"), last=F.max("doc_id"))
     by_leader = met.groupBy("doc_id", "first").count()
     leaders = by_leader.groupBy("doc_id").agg(F.sum("count").alias("met"), F.max(F.struct(F.when(F.col("first") < F.col("doc_id"), F.col("count")).alias("times"), (-F.col("first")).alias("before"))).alias("best"))
     active = (
@@ -53,10 +53,10 @@ def _links(texts: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         .where(F.col("met") >= _meetings(_share(F.col("n"), percent)))
         .select("doc_id", F.when(F.col("best.times") > 0, -F.col("best.before")).alias("leader"))
         .distinct()
-        .checkpoint()
+        .transform(stored)
     )
-    sets = texts.join(broadcast_if_small(active.select("doc_id").distinct()), "doc_id").mapInArrow(_sets, "doc_id long, n long, shingles array<long>").checkpoint()
-    copies = _verified(active.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), points, sets, percent).checkpoint()
+    sets = texts.join(broadcast_if_small(active.select("doc_id").distinct()), "doc_id").mapInArrow(_sets, "doc_id long, n long, shingles array<long>").transform(stored)
+    copies = _verified(active.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), points, sets, percent).transform(stored)
     groups = components(copies).select(F.col("id").alias("doc_id"), "component")
     rest = sets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     return copies.union(_verified(_across(rest, percent), points, sets, percent))
@@ -64,27 +64,26 @@ def _links(texts: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
 def _across(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents of different components that may be similar by what each shares at all."""
-    several = (F.min("component").alias("low"), F.max("component").alias("high"), "low < high")
-    shared = _with_nodes(sets.select("doc_id", "component", F.explode("shingles").alias("node")), *several).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    several = {"condition": "low < high", "low": F.min("component"), "high": F.max("component")}
+    shared = _with_nodes(sets.select("doc_id", "component", F.explode("shingles").alias("node")), **several).groupBy("doc_id").agg(F.count("*").alias("shared"))
     # A partner of size m needs percent * (n + m) <= (100 + percent) * shared.
     able = (
         sets.join(shared, "doc_id")
         .withColumn("reach", F.floor((100 + percent) * F.col("shared") / percent) - F.col("n"))
         .where(F.col("reach") >= _share(F.col("n"), percent))
         .select("doc_id", "component", "n", "reach", F.explode(F.slice("shingles", F.lit(1), (F.col("n") - _share(F.col("n"), percent) + 1).cast("int"))).alias("node"))
-        .checkpoint()
+        .transform(stored)
     )
-    near = _with_nodes(able, F.min("n").alias("least"), "true").where("least <= reach").drop("least")
-    a = _with_nodes(near, *several).drop("low", "high")
+    near = _with_nodes(able, "least <= reach", least=F.min("n")).drop("least")
+    a = _with_nodes(near, **several).drop("low", "high")
     b = a.select("node", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "reach")))
     return a.join(b, "node").where("doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach").select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
-def _with_nodes(rows: DataFrame, *summary_and_condition) -> DataFrame:
-    """Rows joined with a summary of all rows of their node, for the nodes that meet a condition."""
-    *summary, condition = summary_and_condition
-    dealt = rows.repartition("node")
-    return dealt.join(dealt.groupBy("node").agg(*summary).where(condition).hint("shuffle_hash"), "node")
+def _with_nodes(rows: DataFrame, condition: str, **summary: Column) -> DataFrame:
+    """Rows with a summary of all rows of their node, for the nodes that meet a condition."""
+    node = Window.partitionBy("node")
+    return rows.withColumns({name: value.over(node) for name, value in summary.items()}).where(condition)
 
 
 def _verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

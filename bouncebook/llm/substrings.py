@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouncebook.llm.words import Block, blocks
@@ -44,22 +44,20 @@ def repeat_digests(docs: DataFrame, window: int = 50) -> DataFrame:
 def _with_repeats(docs: DataFrame, window: int, finish, schema: str) -> DataFrame:
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").repartition("doc_id")
-    named = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    anchors = named.mapInArrow(_anchors(window), "doc_id long, h long")
-    anchored = texts.join(_marks(anchors, keep_first=True), "doc_id")
-    runs = anchored.mapInArrow(_runs(window), "doc_id long, h long")
-    return texts.join(_marks(runs, keep_first=False), "doc_id", "left").mapInArrow(finish(window), schema)
-
-
-def _marks(hashes: DataFrame, keep_first: bool) -> DataFrame:
-    """Per document, the hashes that occur in several documents; without keep_first, in an earlier one."""
-    dealt = hashes.repartition("h")
-    shared = dealt.groupBy("h").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = dealt.join(shared.hint("shuffle_hash"), "h")
-    if not keep_first:
-        repeated = repeated.where("doc_id > first")
-    return repeated.groupBy("doc_id").agg(F.collect_list("h").alias("marks"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    named = texts.where("doc_id is not null")
+    dealt = named.repartition("doc_id")
+    anchored = dealt.join(_marks(named.mapInArrow(_anchors(window), "doc_id long, h long"), "true"), "doc_id")
+    repeated = _marks(anchored.mapInArrow(_runs(window), "doc_id long, h long"), "doc_id > first")
+    unnamed = texts.where("doc_id is null").withColumn("marks", F.lit(None).cast("array<long>"))
+    return dealt.join(repeated, "doc_id", "left").union(unnamed).mapInArrow(finish(window), schema)
+
+
+def _marks(hashes: DataFrame, condition: str) -> DataFrame:
+    """Per document, its hashes that occur in several documents and meet a condition on the first of them."""
+    same = Window.partitionBy("h")
+    seen = hashes.withColumns({"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)})
+    return seen.where("first < last").where(condition).groupBy("doc_id").agg(F.collect_list("h").alias("marks"))
 
 
 def _distinct(block: Block, ids: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
