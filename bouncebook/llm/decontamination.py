@@ -28,7 +28,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
 
     docs needs doc_id and text, items item_id and text. Words are runs of digits, letters and
     non-ASCII characters, A-Z in lower case. An item with fewer words than `window`, but not
-    none, is one phrase. Returns a row per row of docs: doc_id, n_words, n_hit (words inside any
+    none, is one phrase. Returns a row per row of docs: doc_id, text_key (a hash of the text), n_words, n_hit (words inside any
     occurrence of a phrase), item_ids (sorted text ids of the items found), n_near (places that
     hold most words of a phrase close together, but not the phrase). Null texts have no words;
     items with a null id mark words but are not listed.
@@ -52,7 +52,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     for part in (hits, listed, near):
         part = part.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
         result = result.join(part, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key")), "left").drop("found_id", "found_key")
-    return result.select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
+    return result.select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
 
 
 def phrase_matches(docs: DataFrame, phrases: DataFrame, window: int) -> DataFrame:

@@ -58,26 +58,48 @@ def _links(texts: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     sets = texts.join(broadcast_if_small(active.select("doc_id").distinct()), "doc_id").mapInArrow(_sets, "doc_id long, n long, shingles array<long>").transform(stored)
     copies = _verified(active.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), points, sets, percent).transform(stored)
     groups = components(copies).select(F.col("id").alias("doc_id"), "component")
-    rest = sets.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rest = sets.join(groups, "doc_id", "left").join(active, "doc_id").withColumns({"component": F.coalesce("component", "doc_id"), "leader": F.coalesce("leader", "doc_id")})
     return copies.union(_verified(_across(rest, percent), points, sets, percent))
 
 
 def _across(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents of different components that may be similar by what each shares at all."""
+    """Pairs of documents of different components that may be similar by what each shares at all.
+
+    Two documents of which one is not similar to their common leader can only be similar if they
+    share a shingle that the leader lacks, unless one of them is smaller than the leader. So the
+    many altered copies of one text meet in the nodes of their alterations, not in all others.
+    """
     several = {"condition": "low < high", "low": F.min("component"), "high": F.max("component")}
     shared = _with_nodes(sets.select("doc_id", "component", F.explode("shingles").alias("node")), **several).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    leaders = sets.select(F.col("doc_id").alias("leader"), F.col("n").alias("n_leader"), F.col("shingles").alias("of_leader"))
     # A partner of size m needs percent * (n + m) <= (100 + percent) * shared.
     able = (
         sets.join(shared, "doc_id")
         .withColumn("reach", F.floor((100 + percent) * F.col("shared") / percent) - F.col("n"))
         .where(F.col("reach") >= _share(F.col("n"), percent))
-        .select("doc_id", "component", "n", "reach", F.explode(F.slice("shingles", F.lit(1), (F.col("n") - _share(F.col("n"), percent) + 1).cast("int"))).alias("node"))
+        .join(leaders, "leader", "left")
+        .withColumn("leader", F.when(F.col("n_leader").isNotNull(), F.col("leader")).otherwise(F.col("doc_id")))
+        .select(
+            "doc_id", "component", "n", "reach", "leader", "n_leader",
+            F.slice("shingles", F.lit(1), (F.col("n") - _share(F.col("n"), percent) + 1).cast("int")).alias("first"),
+            F.array_except("shingles", F.coalesce("of_leader", F.array().cast("array<long>"))).alias("altered"),
+        )
         .transform(stored)
     )
-    near = _with_nodes(able, "least <= reach", least=F.min("n")).drop("least")
+    fitting = "doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach"
+    return (
+        _meeting(able, "first", several).where(f"{fitting} and (leader <> leader_b or least(n, n_b) < n_leader)")
+        .union(_meeting(able, "altered", several).where(f"{fitting} and leader = leader_b"))
+        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    )
+
+
+def _meeting(able: DataFrame, nodes: str, several: dict) -> DataFrame:
+    """Both documents of each meeting in a node, the second with _b behind its column names."""
+    rows = able.select("doc_id", "component", "n", "reach", "leader", "n_leader", F.explode(nodes).alias("node"))
+    near = _with_nodes(rows, "least <= reach", least=F.min("n")).drop("least")
     a = _with_nodes(near, **several).drop("low", "high")
-    b = a.select("node", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "n", "reach")))
-    return a.join(b, "node").where("doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach").select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    return a.join(a.select("node", *(F.col(c).alias(f"{c}_b") for c in a.columns if c != "node")), "node")
 
 
 def _with_nodes(rows: DataFrame, condition: str, **summary: Column) -> DataFrame:

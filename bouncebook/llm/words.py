@@ -47,9 +47,10 @@ def _run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 
 @dataclass
 class Block:
-    """Words of the texts `rows` of a column; text i of the block has words first[i]:first[i + 1]."""
+    """Texts `rows` of a column: text i has data[bounds[i]:bounds[i + 1]] and words first[i]:first[i + 1]."""
 
     rows: range
+    bounds: np.ndarray
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -84,5 +85,10 @@ def blocks(texts: pa.Array, lower: bool) -> Iterator[Block]:
         end[:-1] &= space[1:] | edge[1:-1]
         start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
         part = _LOWER[part] if lower else part
-        yield Block(range(lo, hi), part, start, end, np.searchsorted(start, bounds), _run_hashes(_BYTE_CODES[part], start, end))
+        yield Block(range(lo, hi), bounds, part, start, end, np.searchsorted(start, bounds), _run_hashes(_BYTE_CODES[part], start, end))
         lo = hi
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of values[bounds[i]:bounds[i + 1]] for every i; 0 where that is empty."""
+    return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.float64)])[bounds])
