@@ -17,8 +17,8 @@ def monthly_sales(offer_context: Column) -> Column:
     Numbers and numeric text count; malformed JSON, a missing key or a
     non-numeric value give NULL.
     """
-    value = F.try_variant_get(F.try_parse_json(offer_context), MONTHLY_SALES_PATH, "decimal(38,6)")
-    return F.round(value, 0).cast("bigint")
+    value = F.try_variant_get(F.try_parse_json(offer_context), MONTHLY_SALES_PATH, "string")
+    return F.round(value.try_cast("decimal(38,18)"), 0).cast("bigint")
 
 
 def province(addresses: Column) -> Column:

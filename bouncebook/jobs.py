@@ -373,6 +373,12 @@ def plan_uptake_curve_resolved(spark: SparkSession, source_dir: str) -> DataFram
     return plans.plan_uptake_curve(p.staged_transactions, p.nsf_payment_plans, F.col("resolved"), p.cfg)
 
 
+def plan_outcome_cures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of attributed plans after which the loan had no bounce for 60 days."""
+    p = pipeline(spark, source_dir)
+    return plans.plan_outcome_cures(p.staged_transactions, p.plan_matches, AS_OF)
+
+
 def plan_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributed bounces by cohort year and plan category."""
     return plans.plan_category_mix(pipeline(spark, source_dir).nsf_payment_plans)
@@ -410,8 +416,8 @@ def nsf_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     from bouncebook.plans.refresh import run_report, stored_report
 
     target = _job_root(spark, "nsf_report_refresh")
-    run_report(spark, source_dir, target, CONFIG)
-    return stored_report(spark, target)
+    version = run_report(spark, source_dir, target, CONFIG)
+    return stored_report(spark, target, version)
 
 
 def publish_report_view(spark: SparkSession, source_dir: str) -> DataFrame:

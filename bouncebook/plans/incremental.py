@@ -35,7 +35,9 @@ DAY_FINGERPRINT_SCHEMA = "posted_date DATE, row_hash DECIMAL(38,0), row_count BI
 
 
 def row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+    """Hash of a row; which values are NULL counts too, as xxhash64 itself skips them."""
+    missing = F.array(*[F.col(c).isNull() for c in df.columns])
+    return F.xxhash64(*[F.col(c) for c in df.columns], missing).cast("decimal(20,0)")
 
 
 def _per_loan(df: DataFrame, loan: Column, name: str) -> DataFrame:

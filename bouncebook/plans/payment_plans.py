@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.config import ReportConfig
 from bouncebook.functions.arith import count_if, ratio, sum_if
-from bouncebook.functions.calendar import midnight
+from bouncebook.functions.calendar import as_of_date, midnight
 from bouncebook.operators.curves import curve_from_histogram, offset_histogram
 from bouncebook.operators.top1 import top1
 from bouncebook.plans.rates import selected
@@ -195,6 +196,31 @@ def plan_category_mix(nsf_plans: DataFrame) -> DataFrame:
     )
 
 
+def plan_outcome_cures(report: DataFrame, matches: DataFrame, as_of: dt.date | None, window_days: int = 60) -> DataFrame:
+    """Per cohort year and plan category, the plans not followed by another bounce of the loan.
+
+    A plan is observed once ``window_days`` have passed since its start; it cured the loan if no
+    bounce was posted in the days 1 to ``window_days`` after the start. Bounce days and plans meet
+    in cells of ``window_days``, so a loan with many bounces is spread over its history.
+    """
+    day = lambda c: F.datediff(F.col(c), F.lit("1970-01-01"))
+    bounced = report.where("is_nsf").select(F.col("loan_id").alias("__loan"), "posted_date").distinct().select("__loan", day("posted_date").alias("__day"))
+    bounced = bounced.withColumn("__cell", F.floor(F.col("__day") / window_days))
+    start = day("plan_start")
+    plans = matches.select("transaction_id", "loan_id", start.alias("__start")).withColumn(
+        "__cell", F.explode(F.array(F.floor(F.col("__start") / window_days), F.floor(F.col("__start") / window_days) + 1))
+    )
+    again = plans.join(bounced, (F.col("loan_id") == F.col("__loan")) & (plans["__cell"] == bounced["__cell"])).where(
+        F.col("__day").between(F.col("__start") + 1, F.col("__start") + window_days)
+    ).select("transaction_id").distinct().withColumn("__again", F.lit(True))
+    observed = selected(F.col("plan_start") < F.date_sub(as_of_date(as_of), window_days))
+    return matches.join(again, on="transaction_id", how="left").groupBy("posted_year", "plan_category").agg(
+        F.count(F.lit(1)).alias("plan_count"),
+        count_if(observed).alias("observed_count"),
+        count_if(observed & F.col("__again").isNull()).alias("cured_count"),
+    ).withColumn("cured_share", ratio(F.col("cured_count"), F.col("observed_count")))
+
+
 def unattributed_plans(payment_plans: DataFrame, matches: DataFrame, candidates: DataFrame) -> DataFrame:
     """Plans no bounce received, and whether any bounce was eligible for them."""
     plans = top1(

@@ -233,7 +233,7 @@ STAGES: dict[str, str] = {
         SELECT t.*,
                la.merchant_guid, la.loan_deposited_at, la.repayment_schedule, la.loan_term_length, la.loan_amount,
                la.risk_group_combined, la.avg_monthly_sales, la.industry, la.province, la.term_quotient,
-               la.term_months, la.term_bucket, la.client_type, la.sales_bucket, la.origination_amount_bucket,
+               la.term_months, la.term_bucket, coalesce(la.client_type, 'New') AS client_type, la.sales_bucket, la.origination_amount_bucket,
                sa.dpd, sa.account_status, sa.total_nsfs, sa.provision_rate, sa.arrears_balance,
                sa.outstanding_balance, sa.outstanding_principal, sa.percentage_paid, sa.fico, sa.fico_bucket,
                sa.balance_bucket, sa.loan_age_days, sa.age_bucket,
@@ -405,7 +405,8 @@ REFERENCE_SQL: dict[str, str] = {
         "SELECT t.loan_id, t.transaction_id, t.posted_date, t.pymt_type, sa.* EXCLUDE (loan_id, posted_date) "
         "FROM tx t LEFT JOIN snapshot_attrs sa ON sa.loan_id = t.loan_id AND sa.posted_date = t.posted_date"),
     "merchant_loan_attributes": _with(
-        "SELECT t.loan_id, t.transaction_id, t.posted_date, la.* EXCLUDE (loan_id) "
+        "SELECT t.loan_id, t.transaction_id, t.posted_date, "
+        "la.* EXCLUDE (loan_id) REPLACE (coalesce(la.client_type, 'New') AS client_type) "
         "FROM tx t LEFT JOIN loan_attrs_banded la ON la.loan_id = t.loan_id"),
     "portfolio_attributes": _with(
         "SELECT t.loan_id, t.transaction_id, t.posted_date, pd.portfolio_outstanding "
@@ -500,6 +501,16 @@ REFERENCE_SQL: dict[str, str] = {
                CAST(sum(amount) AS DECIMAL(38,2)) AS nsf_amount, min(time_to_payment_plan) AS min_days,
                max(time_to_payment_plan) AS max_days
         FROM nsf_plans WHERE has_pp GROUP BY posted_year, plan_category"""),
+    "plan_outcome_cures": _with("""
+        SELECT posted_year, plan_category, CAST(count(*) AS BIGINT) AS plan_count,
+               CAST(count(*) FILTER (WHERE observed) AS BIGINT) AS observed_count,
+               CAST(count(*) FILTER (WHERE observed AND NOT again) AS BIGINT) AS cured_count,
+               count(*) FILTER (WHERE observed AND NOT again) / nullif(count(*) FILTER (WHERE observed), 0) AS cured_share
+        FROM (SELECT m.*, m.plan_start < DATE '2025-01-14' AS observed,
+                     EXISTS (SELECT 1 FROM tx t WHERE t.is_nsf AND t.loan_id = m.loan_id
+                             AND t.posted_date BETWEEN m.plan_start + 1 AND m.plan_start + 60) AS again
+              FROM nsf_plans m WHERE has_pp)
+        GROUP BY posted_year, plan_category"""),
     "unattributed_plans": _with("""
         SELECT p.pp_guid, p.loan_guid, p.plan_type,
                EXISTS (SELECT 1 FROM pairs c WHERE c.pp_guid = p.pp_guid) AS had_candidate

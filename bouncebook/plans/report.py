@@ -39,7 +39,8 @@ def loan_day_attributes(
     """
     out = keys
     if loans is not None:
-        out = out.join(loans, on="loan_id", how="left")
+        # A posting without a loan, or with an unknown one, belongs to a new client.
+        out = out.join(loans, on="loan_id", how="left").withColumn("client_type", F.coalesce("client_type", F.lit("New")))
     if snapshots is not None:
         out = out.join(snapshots, on=["loan_id", "posted_date"], how="left")
     if portfolio is not None:

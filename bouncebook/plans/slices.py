@@ -17,8 +17,6 @@ from pyspark.sql.types import BooleanType
 
 from bouncebook.plans import cures, rates
 
-_FORBIDDEN_WORDS = ("select", "exists", " in (select")
-
 
 class InvalidSelector(ValueError):
     """The typed selector is not a plain boolean condition over report columns."""
@@ -26,17 +24,17 @@ class InvalidSelector(ValueError):
 
 def parse_selector(report: DataFrame, text: str) -> Column:
     """The typed selector as a Column, after checking it against the report's columns."""
-    lowered = f" {text.lower()} "
-    if any(word in lowered for word in _FORBIDDEN_WORDS) or ";" in text:
-        raise InvalidSelector(f"selector may not contain subqueries or statements: {text!r}")
     try:
         probe = report.limit(0).select(F.expr(text).alias("selected"))
         probe.limit(0).where(F.col("selected")).schema
-        report.limit(0).where(F.expr(text)).schema
+        condition = report.limit(0).where(F.expr(text))._jdf.queryExecution().analyzed().expressions().apply(0)
     except Exception as exc:
         raise InvalidSelector(f"selector does not analyse over the report: {text!r}") from exc
     if not isinstance(probe.schema["selected"].dataType, BooleanType):
         raise InvalidSelector(f"selector is not a boolean condition: {text!r}")
+    subqueries = report.sparkSession._jvm.org.apache.spark.sql.catalyst.expressions.SubqueryExpression
+    if subqueries.hasSubquery(condition) or not condition.deterministic():
+        raise InvalidSelector(f"selector may hold neither subqueries nor random values: {text!r}")
     return F.expr(text)
 
 

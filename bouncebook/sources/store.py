@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def read_if_present(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if nothing is there.
+
+    Only a missing path counts as nothing stored; any other failure to read is raised, so an
+    unreachable store is never taken for an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_version() -> str:
     """A version id that sorts by creation time."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -63,9 +78,8 @@ class VersionedTable:
         return version
 
     def latest_version(self) -> str | None:
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
+        log = read_if_present(self.spark, COMMIT_SCHEMA, self.commits_path)
+        if log is None:
             return None
         latest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
         return None if latest is None else latest["version"]
@@ -119,17 +133,11 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _latest(self):
-        try:
-            log = self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
-            return None
-        return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+        log = self._log()
+        return None if log is None else log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(KEYED_COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, KEYED_COMMIT_SCHEMA, self.commits_path)
 
     def is_committed(self, batch_id: int) -> bool:
         log = self._log()
@@ -171,7 +179,8 @@ class KeyedTable:
                 kept = kept.join(keys.drop(BUCKET), on=condition, how="left_anti")
                 fresh = kept.unionByName(fresh)
             fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-            written = self.spark.read.parquet(folder).select(BUCKET).distinct().collect()
+            # A batch that leaves no rows writes no file, so the schema can't be inferred.
+            written = self.spark.read.schema(f"{self.schema}, {BUCKET} INT").parquet(folder).select(BUCKET).distinct().collect()
             written = {r[BUCKET] for r in written}
             for bucket in touched:
                 current.pop(bucket, None)

@@ -31,7 +31,7 @@ from bouncebook.functions.arith import ratio, sum_if
 from bouncebook.plans import nsf_events as events
 from bouncebook.plans.transactions import daily_loan_payments
 from bouncebook.sources.schemas import SOURCE_SCHEMAS
-from bouncebook.sources.store import KeyedTable
+from bouncebook.sources.store import KeyedTable, read_if_present
 
 NSF_SCHEMA = (
     "loan_id STRING, ario_transaction_id STRING, tk_transaction_id STRING, posted_date DATE, "
@@ -120,10 +120,10 @@ def _arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: Da
     if not buckets:
         return spark.createDataFrame([], schema)
     pattern = f"{settings.arrived(name)}/batch=*/__bucket={{{','.join(str(b) for b in buckets)}}}"
-    try:
-        found = spark.read.schema(schema).parquet(pattern).select(*columns)
-    except Exception:
+    found = read_if_present(spark, schema, pattern)
+    if found is None:
         return spark.createDataFrame([], schema)
+    found = found.select(*columns)
     return found.join(wanted, found[key] == wanted["__key"], "left_semi")
 
 

@@ -64,8 +64,14 @@ def test_slice_panels_equal_the_direct_reports(spark):
 
 
 @pytest.mark.parametrize("text", ["count(*) > 1", "no_such_column", "(select 1) = 1", "posted_week",
-                                  "is_nsf; drop view x", "row_number() over (order by amount) = 1"])
+                                  "is_nsf; drop view x", "rand() < 0.5",
+                                  "loan_id in (select 'a')", "row_number() over (order by amount) = 1"])
 def test_slice_rejects_anything_but_a_plain_condition(spark, text):
     report = jobs.pipeline(spark, data_dir("sf0.001")).report
     with pytest.raises(InvalidSelector):
         parse_selector(report, text)
+
+
+def test_slice_accepts_words_of_statements_inside_text(spark):
+    report = jobs.pipeline(spark, data_dir("sf0.001")).report
+    assert report.where(parse_selector(report, "industry = 'Selected Foods; exists'")).count() == 0

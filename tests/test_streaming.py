@@ -57,6 +57,23 @@ def test_platform_streams_equal_batch_jobs(spark, scratch, scale):
     assert not diff([tuple(r) for r in result_b.collect()], expected_b)
 
 
+@pytest.mark.parametrize("first", ["ledger", "charges"])
+def test_platform_streams_start_with_any_source(spark, scratch, first):
+    source_dir = data_dir("sf0.001")
+    names = ["charge_details_b", "charges_a", "charges_b", "ledger"]
+    live = {name: f"{scratch}/live/{name}" for name in names}
+    for name in names:  # a stream needs its folder, but not yet any row
+        spark.read.parquet(f"{source_dir}/{name}.parquet").limit(0).write.parquet(live[name])
+    settings_a, settings_b = (streams.StreamSettings(f"{scratch}/stream_{x}") for x in "ab")
+    for name in sorted(names, key=lambda n: (n == "ledger") != (first == "ledger")):
+        _feed(spark, [f"{source_dir}/{name}.parquet"], live[name])
+        result_a = streams.stream_platform_a_nsfs(spark, live["charges_a"], live["ledger"], settings_a)
+        result_b = streams.stream_platform_b_nsfs(spark, live["charges_b"], live["charge_details_b"],
+                                                  live["ledger"], settings_b)
+    for result, name in ((result_a, "platform_a_nsfs"), (result_b, "platform_b_nsfs")):
+        assert not diff([tuple(r) for r in result.collect()], duckdb_rows(REFERENCE_SQL[name], source_dir)[1])
+
+
 def test_ledger_streams_fold_late_rows(spark, scratch):
     source_dir = data_dir("sf0.01")
     folders = _split(spark, scratch, "ledger", source_dir, "posted_at")
