@@ -238,50 +238,52 @@ def approx_weekly_nsf_loans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- breakdowns
 
-def _rate_by(spark: SparkSession, source_dir: str, keys: list[str], *, loans: bool, snapshots: bool) -> DataFrame:
+def _rate_by(spark: SparkSession, source_dir: str, keys: list[str], *, snapshots: bool) -> DataFrame:
+    """Transactions are summed per loan and period, or day, before the loan's band is looked up."""
     p = pipeline(spark, source_dir)
-    rows = p.enrich(p.unflagged_transactions, loans=loans, snapshots=snapshots, portfolio=False)
-    return rates.amount_rate_by(rows, keys)
+    finer = ["loan_id", *keys[:-1]] + (["posted_date"] if snapshots else [])
+    totals = rates.amount_totals(p.unflagged_transactions, finer)
+    return rates.amount_rate_by(p.enrich_totals(totals, snapshots=snapshots), keys)
 
 
 def monthly_nsf_rate_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by merchant industry and month."""
-    return _rate_by(spark, source_dir, ["posted_year", "posted_month", "industry"], loans=True, snapshots=False)
+    return _rate_by(spark, source_dir, ["posted_year", "posted_month", "industry"], snapshots=False)
 
 
 def monthly_nsf_rate_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by merchant province and month."""
-    return _rate_by(spark, source_dir, ["posted_year", "posted_month", "province"], loans=True, snapshots=False)
+    return _rate_by(spark, source_dir, ["posted_year", "posted_month", "province"], snapshots=False)
 
 
 def nsf_rate_by_fico_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by credit-score band at posting and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "fico_bucket"], loans=False, snapshots=True)
+    return _rate_by(spark, source_dir, ["posted_year", "fico_bucket"], snapshots=True)
 
 
 def nsf_rate_by_sales_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by origination sales band and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "sales_bucket"], loans=True, snapshots=False)
+    return _rate_by(spark, source_dir, ["posted_year", "sales_bucket"], snapshots=False)
 
 
 def nsf_rate_by_term_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by loan term band and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "term_bucket"], loans=True, snapshots=False)
+    return _rate_by(spark, source_dir, ["posted_year", "term_bucket"], snapshots=False)
 
 
 def nsf_rate_by_repayment_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by repayment schedule and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "repayment_schedule"], loans=True, snapshots=False)
+    return _rate_by(spark, source_dir, ["posted_year", "repayment_schedule"], snapshots=False)
 
 
 def nsf_rate_by_age_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by loan age band at posting and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "age_bucket"], loans=False, snapshots=True)
+    return _rate_by(spark, source_dir, ["posted_year", "age_bucket"], snapshots=True)
 
 
 def nsf_rate_by_balance_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bounce dollar rate by outstanding-balance band at posting and ISO year."""
-    return _rate_by(spark, source_dir, ["posted_year", "balance_bucket"], loans=False, snapshots=True)
+    return _rate_by(spark, source_dir, ["posted_year", "balance_bucket"], snapshots=True)
 
 
 def first_nsf_rate_by_client_type(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,13 +71,22 @@ def weekly_loan_exposure(report: DataFrame, selector: Column) -> DataFrame:
     )
 
 
-def amount_rate_by(report: DataFrame, keys: list[str]) -> DataFrame:
-    """Bounce dollar rate per group of ``keys`` (NULL keys form their own group)."""
-    sums = report.groupBy(*keys).agg(
+def amount_totals(report: DataFrame, keys: list[str]) -> DataFrame:
+    """Paid and bounced dollars and the number of bounces per ``keys``."""
+    return report.groupBy(*keys).agg(
         sum_if(is_payment(), F.col("amount")).cast(SUM_TYPE).alias("payment_amount"),
         sum_if(selected(F.col("is_nsf")), F.col("amount")).cast(SUM_TYPE).alias("nsf_amount"),
         count_if(selected(F.col("is_nsf"))).alias("nsf_count"),
     )
+
+
+def amount_rate_by(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Bounced share of dollars per ``keys``, from ``amount_totals`` of finer keys."""
+    sums = totals.groupBy(*keys).agg(
+        F.sum("payment_amount").cast(SUM_TYPE).alias("payment_amount"),
+        F.sum("nsf_amount").cast(SUM_TYPE).alias("nsf_amount"),
+        F.sum("nsf_count").alias("nsf_count"),
+    )
     return sums.withColumn(
         "nsf_amount_rate", ratio(F.col("nsf_amount"), F.col("payment_amount") + F.col("nsf_amount"))
     )

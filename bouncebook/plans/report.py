@@ -173,6 +173,17 @@ class ReportPipeline:
         )
         return attach_by_loan_day(rows, attrs)
 
+    def enrich_totals(self, totals: DataFrame, *, snapshots: bool) -> DataFrame:
+        """Sums per loan and period with the loan's attributes, or per loan and day with its snapshot's.
+
+        Unlike ``enrich`` this needs no join back to the rows: each sum is joined once.
+        """
+        if not snapshots:
+            return loan_day_attributes(totals, self.loan_attributes, None, None)
+        totals = self._stage(totals)
+        keys = totals.select("loan_id", "posted_date").distinct()
+        return loan_day_attributes(totals, None, snapshot_attributes(keys, self.sources.loan_snapshots), None)
+
     @cached_property
     def report(self) -> DataFrame:
         """The 46-column report: one row per report transaction."""
