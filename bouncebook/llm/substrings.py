@@ -27,7 +27,7 @@ COVER = [0, 1, 3, 8, 12, 18]
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """Drop every word covered by a `window`-word run that also starts in a document with a smaller doc_id.
 
-    docs needs doc_id and text. Returns one row per input row: doc_id, n_words, n_removed and
+    docs needs doc_id (long) and text. Returns one row per input row: doc_id, n_words, n_removed and
     kept, the remaining words joined by single spaces. Runs are judged on the input, so the
     order of removal plays no part. Null and blank texts have no words. Rows with a null doc_id
     are returned unchanged and remove nothing elsewhere; rows that share a doc_id never remove
@@ -44,7 +44,7 @@ def repeat_digests(docs: DataFrame, window: int = 50) -> DataFrame:
 def _with_repeats(docs: DataFrame, window: int, finish, schema: str) -> DataFrame:
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select("doc_id", "text")
     named = texts.where("doc_id is not null")
     dealt = named.repartition("doc_id")
     anchored = dealt.join(_marks(named.mapInArrow(_anchors(window), "doc_id long, h long"), "true"), "doc_id")
