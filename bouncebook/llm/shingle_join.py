@@ -4,14 +4,16 @@ Every shingle is hashed into a group, and a document is the point of its counts
 The summed minima of two points bound the shingles that two documents can share. The index has a
 node for each fine group, holding the documents with a count there. As dense boxes over
 hundreds of dimensions overlap and prune nothing, a document enters only the nodes of its first
-groups in hash order, enough of them that similar documents meet several times. Copies are
-first linked to the earliest document they meet most often; what remains is compared only
-between different components and only where enough shingles are shared at all.
+groups in hash order, enough of them that similar documents meet several times. Documents with
+equal sets are one before that. Near copies are first linked to the earliest document they meet
+most often; what remains is compared only between different components and only where enough
+shingles are shared at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,61 +39,81 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     component_id is null. Rows that share a doc_id count as one document when links are followed.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    points = texts.mapInArrow(_points, "doc_id long, n long, counts array<int>").transform(stored)
-    found = _links(texts.where("doc_id is not null"), points.where("doc_id is not null and n > 0"), percent)
+    sizes = texts.mapInArrow(_sizes, "doc_id long, n long, digest long").transform(stored)
+    found = _links(texts.where("doc_id is not null"), sizes.where("doc_id is not null and n > 0"), percent)
     groups = components(found).select(F.col("id").alias("doc_id"), "component")
-    return points.join(groups, "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return sizes.join(groups, "doc_id", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def _links(texts: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect every two documents connected by the similarity."""
-    met = _with_nodes(texts.mapInArrow(_first_groups(percent), "node int, doc_id long"), "first < last", first=F.min("doc_id"), last=F.max("doc_id"))
+    equal = sizes.groupBy("n", "digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows").transform(stored)
+    equal = sizes.join(broadcast_if_small(equal), ["n", "digest"]).select(F.col("first").alias("a"), F.col("doc_id").alias("b")).where("a < b").transform(stored)
+    # A doc_id may stand for several texts; it can only be left out if each of them has an earlier equal.
+    once = sizes.groupBy("doc_id").agg(F.count("*").alias("rows")).join(equal.groupBy("b").agg(F.count("*").alias("copies")), F.col("doc_id") == F.col("b"))
+    texts = texts.join(broadcast_if_small(once.where("rows = copies").select("doc_id").transform(stored)), "doc_id", "left_anti")
+
+    met = _with_nodes(texts.mapInArrow(_first_groups(percent), "node long, doc_id long"), "first < last", first=F.min("doc_id"), last=F.max("doc_id"))
     by_leader = met.groupBy("doc_id", "first").count()
     leaders = by_leader.groupBy("doc_id").agg(F.sum("count").alias("met"), F.max(F.struct(F.when(F.col("first") < F.col("doc_id"), F.col("count")).alias("times"), (-F.col("first")).alias("before"))).alias("best"))
     active = (
-        leaders.join(points.select("doc_id", "n"), "doc_id")
+        leaders.join(sizes.select("doc_id", "n"), "doc_id")
         .where(F.col("met") >= _meetings(_share(F.col("n"), percent)))
         .select("doc_id", F.when(F.col("best.times") > 0, -F.col("best.before")).alias("leader"))
         .distinct()
         .transform(stored)
     )
-    sets = texts.join(broadcast_if_small(active.select("doc_id").distinct()), "doc_id").mapInArrow(_sets, "doc_id long, n long, shingles array<long>").transform(stored)
-    copies = _verified(active.where("leader is not null").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), points, sets, percent).transform(stored)
+    sets = _beside_leaders(texts, active, percent).transform(stored)
+    copies = sets.where("alike").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).transform(stored)
     groups = components(copies).select(F.col("id").alias("doc_id"), "component")
-    rest = sets.join(groups, "doc_id", "left").join(active, "doc_id").withColumns({"component": F.coalesce("component", "doc_id"), "leader": F.coalesce("leader", "doc_id")})
-    return copies.union(_verified(_across(rest, percent), points, sets, percent))
+    sets = sets.join(broadcast_if_small(groups), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    return equal.union(copies).union(_across(sets, percent))
+
+
+def _beside_leaders(texts: DataFrame, active: DataFrame, percent: int) -> DataFrame:
+    """Sets of the active documents, whether each is similar to its leader's, and the shingles that its leader lacks."""
+    schema = "doc_id long, leader long, n long, counts array<int>, shingles array<long>"
+    own = texts.join(broadcast_if_small(active), "doc_id").mapInArrow(_sets, schema)
+    first = active.where("leader is not null").select(F.col("leader").alias("doc_id"), "leader").distinct().transform(stored)
+    first = texts.join(broadcast_if_small(first), "doc_id").mapInArrow(_sets, schema)
+    first = first.select("leader", F.col("n").alias("n_leader"), F.col("counts").alias("counts_leader"), F.col("shingles").alias("of_leader"))
+    n = F.col("n") + F.col("n_leader")
+    alike = _enough(_bound("counts", "counts_leader"), n, percent) & _enough(F.size(F.array_intersect("shingles", "of_leader")), n, percent)
+    return own.join(first, "leader", "left").select(
+        "doc_id", F.coalesce("leader", "doc_id").alias("leader"), "n", "n_leader", "counts", "shingles", F.coalesce(alike, F.lit(False)).alias("alike"),
+        F.array_except("shingles", F.coalesce("of_leader", F.array().cast("array<long>"))).alias("altered"),
+    )
 
 
 def _across(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents of different components that may be similar by what each shares at all.
+    """Links between documents of different components, looked for where each shares enough at all.
 
     Two documents of which one is not similar to their common leader can only be similar if they
     share a shingle that the leader lacks, unless one of them is smaller than the leader. So the
     many altered copies of one text meet in the nodes of their alterations, not in all others.
     """
     several = {"condition": "low < high", "low": F.min("component"), "high": F.max("component")}
-    shared = _with_nodes(sets.select("doc_id", "component", F.explode("shingles").alias("node")), **several).groupBy("doc_id").agg(F.count("*").alias("shared"))
-    leaders = sets.select(F.col("doc_id").alias("leader"), F.col("n").alias("n_leader"), F.col("shingles").alias("of_leader"))
+    n, share = F.col("n"), _share(F.col("n"), percent)
+    shared = lambda rows, nodes: _with_nodes(rows.select("doc_id", "component", F.explode(nodes).alias("node")), **several).groupBy("doc_id").agg(F.count("*").alias("shared"))
+    # The first shingles alone already rule out most documents whose copies are all in one component.
+    few = shared(sets, F.slice("shingles", F.lit(1), (n - share + F.floor((n + 7) / 8)).cast("int")))
+    few = sets.select("doc_id", "n").join(broadcast_if_small(few.transform(stored)), "doc_id").where(F.col("shared") >= _meetings(share)).select("doc_id").distinct()
+    sets = sets.join(broadcast_if_small(few.transform(stored)), "doc_id")
     # A partner of size m needs percent * (n + m) <= (100 + percent) * shared.
     able = (
-        sets.join(shared, "doc_id")
-        .withColumn("reach", F.floor((100 + percent) * F.col("shared") / percent) - F.col("n"))
-        .where(F.col("reach") >= _share(F.col("n"), percent))
-        .join(leaders, "leader", "left")
-        .withColumn("leader", F.when(F.col("n_leader").isNotNull(), F.col("leader")).otherwise(F.col("doc_id")))
-        .select(
-            "doc_id", "component", "n", "reach", "leader", "n_leader",
-            F.slice("shingles", F.lit(1), (F.col("n") - _share(F.col("n"), percent) + 1).cast("int")).alias("first"),
-            F.array_except("shingles", F.coalesce("of_leader", F.array().cast("array<long>"))).alias("altered"),
-        )
+        sets.join(broadcast_if_small(shared(sets, "shingles").transform(stored)), "doc_id")
+        .withColumn("reach", F.floor((100 + percent) * F.col("shared") / percent) - n)
+        .where(F.col("reach") >= share)
+        .select("doc_id", "component", "n", "reach", "leader", "n_leader", "counts", "shingles", "altered", F.slice("shingles", F.lit(1), (n - share + 1).cast("int")).alias("first"))
         .transform(stored)
     )
     fitting = "doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach"
-    return (
+    pairs = (
         _meeting(able, "first", several).where(f"{fitting} and (leader <> leader_b or least(n, n_b) < n_leader)")
         .union(_meeting(able, "altered", several).where(f"{fitting} and leader = leader_b"))
         .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     )
+    return _verified(pairs, able, percent)
 
 
 def _meeting(able: DataFrame, nodes: str, several: dict) -> DataFrame:
@@ -108,15 +130,22 @@ def _with_nodes(rows: DataFrame, condition: str, **summary: Column) -> DataFrame
     return rows.withColumns({name: value.over(node) for name, value in summary.items()}).where(condition)
 
 
-def _verified(pairs: DataFrame, points: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose bound and then whose true overlap reach the similarity."""
-    enough = lambda overlap: (100 + percent) * overlap >= percent * (F.col("n_a") + F.col("n_b"))
-    for side in ("a", "b"):
-        pairs = pairs.join(points.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("counts").alias(f"counts_{side}")), side)
-    pairs = pairs.where(enough(F.aggregate(F.zip_with("counts_a", "counts_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y))).select("a", "b")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("shingles").alias(f"set_{side}")), side)
-    return pairs.where(enough(F.size(F.array_intersect("set_a", "set_b")))).select("a", "b")
+    beside = lambda pairs, value: reduce(lambda p, side: p.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col(value).alias(f"of_{side}")), side), "ab", pairs)
+    n = F.col("n_a") + F.col("n_b")
+    pairs = beside(pairs, "counts").where(_enough(_bound("of_a", "of_b"), n, percent)).select("a", "b").distinct()
+    return beside(pairs, "shingles").where(_enough(F.size(F.array_intersect("of_a", "of_b")), n, percent)).select("a", "b")
+
+
+def _bound(a: str, b: str) -> Column:
+    """Summed minima of two points: no two sets with these counts share more."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+
+
+def _enough(overlap: Column, n: Column, percent: int) -> Column:
+    """Whether sets of n shingles in all are similar with this overlap."""
+    return (100 + percent) * overlap >= percent * n
 
 
 def _share(n: Column, percent: int) -> Column:
@@ -144,12 +173,13 @@ def _distinct_shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
                 yield row, np.zeros(0, np.uint64)
 
 
-def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size of each set, and a digest that equal sets share."""
     for batch in batches:
-        found = [(len(s), np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)) for _, s in _distinct_shingles(batch.column("text"))]
+        found = [(len(s), mix(s).sum()) for _, s in _distinct_shingles(batch.column("text"))]
         if found:
-            counts = np.concatenate([c for _, c in found]).astype(np.int32)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array([n for n, _ in found], pa.int64()), "counts": _lists(counts, np.full(len(found), GROUPS))})
+            n, digests = zip(*found)
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array(n, pa.int64()), "digest": np.array(digests, np.uint64).view(np.int64)})
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -163,7 +193,7 @@ def _first_groups(percent: int):
         for batch in batches:
             nodes = [s[: len(s) - (len(s) * percent + 99) // 100 + (len(s) + 7) // 8] for _, s in _distinct_shingles(batch.column("text"))]
             if nodes:
-                values = (np.concatenate(nodes) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                values = (np.concatenate(nodes) >> np.uint64(16)).astype(np.int64)  # 2**48 groups stay sparse in the largest corpora
                 yield pa.record_batch({"node": values, "doc_id": np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in nodes])})
 
     return run
@@ -174,4 +204,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [s for _, s in _distinct_shingles(batch.column("text"))]
         if found:
             sizes = np.array([len(s) for s in found])
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": sizes.astype(np.int64), "shingles": _lists(np.concatenate(found).view(np.int64), sizes)})
+            counts = np.concatenate([np.bincount((s & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS) for s in found]).astype(np.int32)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "leader": batch.column("leader"), "n": sizes.astype(np.int64),
+                "counts": _lists(counts, np.full(len(found), GROUPS)), "shingles": _lists(np.concatenate(found).view(np.int64), sizes),
+            })
