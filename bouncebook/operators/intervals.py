@@ -13,8 +13,26 @@ from bouncebook.operators.top1 import top1
 _BUCKET = "__day_bucket"
 
 
-def _bucket_of(day: Column, bucket_days: int) -> Column:
-    return F.floor(F.unix_date(day) / F.lit(bucket_days))
+#: Block sizes grow eightfold; the last ones hold every date that Spark knows.
+_SIZES = 8
+
+
+def day_blocks(day: Column, days: int) -> Column:
+    """The block of each size, from ``days`` days up, that holds ``day``."""
+    return F.array(*[F.floor(F.unix_date(day) / F.lit(days * 8**k)) * _SIZES + k for k in range(_SIZES)])
+
+
+def span_blocks(first: Column, last: Column, days: int) -> Column:
+    """The one or two blocks that cover the days from ``first`` to ``last``.
+
+    They have the smallest size that is no shorter than the span, so short and
+    long spans alike take at most two, and each day within shares just one of them
+    with the span.
+    """
+    lo, hi = F.unix_date(first), F.unix_date(last)
+    k = sum((F.when(hi - lo >= days * 8**i, 1).otherwise(0) for i in range(_SIZES - 1)), F.lit(0))
+    size = F.element_at(F.array(*[F.lit(days * 8**i).cast("long") for i in range(_SIZES)]), k + 1)
+    return F.when(lo <= hi, F.transform(F.sequence(F.floor(lo / size), F.floor(hi / size)), lambda block: block * _SIZES + k))
 
 
 def interval_lookup(
@@ -28,7 +46,6 @@ def interval_lookup(
     *,
     open_ended: bool,
     bucket_days: int = 30,
-    max_span_buckets: int = 36,
 ) -> DataFrame:
     """Interval of the same ``key`` in force on each ``(key, day)`` pair.
 
@@ -40,27 +57,21 @@ def interval_lookup(
 
     A plain equi-join on ``key`` with a range condition compares every day of a
     loan with every version of it, which is quadratic for a loan with a long
-    history.  Bounded intervals are therefore spread over fixed ``bucket_days``
-    buckets of the days they cover and joined on ``(key, bucket)``; open-ended
-    ones, a handful per key, join on the key alone.
+    history.  Bounded intervals are therefore joined on the key and a block of
+    days about as long as they are, ``bucket_days`` at least; open-ended ones, a
+    handful per key, join on the key alone.
     """
     at = midnight(F.col(day))
-    lookups = keys.withColumn(_BUCKET, _bucket_of(F.col(day), bucket_days))
+    lookups = keys.withColumn(_BUCKET, F.explode(day_blocks(F.col(day), bucket_days)))
 
     start_day = F.to_date(F.col(start))
     first_day = F.when(midnight(start_day) == F.col(start), start_day).otherwise(F.date_add(start_day, 1))
-    last_day = F.to_date(F.col(end))
-    lo, hi = _bucket_of(first_day, bucket_days), _bucket_of(last_day, bucket_days)
-    short = F.col(end).isNotNull() & (lo <= hi) & (hi - lo <= max_span_buckets)
-    bounded = intervals.where(short).withColumn(_BUCKET, F.explode(F.sequence(lo, hi)))
+    bounded = intervals.withColumn(_BUCKET, F.explode(span_blocks(first_day, F.to_date(F.col(end)), bucket_days)))
     covered = (F.col(start) <= at) & (at <= F.col(end))
     candidates = lookups.join(bounded, on=[key, _BUCKET], how="inner").where(covered).drop(_BUCKET)
-    long_span = F.col(end).isNotNull() & (lo <= hi) & (hi - lo > max_span_buckets)
-    by_key = intervals.where((F.col(end).isNull() | long_span) if open_ended else long_span)
-    reaches = F.col(end).isNull() | (at <= F.col(end))
-    candidates = candidates.unionByName(
-        lookups.drop(_BUCKET).join(by_key, on=key, how="inner").where((F.col(start) <= at) & reaches)
-    )
+    if open_ended:
+        current = intervals.where(F.col(end).isNull())
+        candidates = candidates.unionByName(keys.join(current, on=key, how="inner").where(F.col(start) <= at))
     return top1(candidates, [key, day], pick)
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bouncebook.operators.intervals import day_blocks, span_blocks
 from bouncebook.sources.schemas import SOURCE_KEYS
 from bouncebook.sources.tables import Sources
 
@@ -47,7 +48,7 @@ _SNAPSHOT_ROW = (
 )
 
 
-def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30, max_span_buckets: int = 36) -> DataFrame:
+def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Pairs of versions of one loan whose validity intervals overlap beyond a shared end point.
 
     x comes before y when it starts earlier, or starts at the same time and
@@ -57,10 +58,9 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30, max_
     other, as neither comes first.
 
     Identical rows are first collapsed with a multiplicity, so no row id is
-    needed.  Bounded versions are spread over ``bucket_days`` buckets of the
-    span they cover and met only by versions starting in those buckets; open
-    versions and the rare very long ones, a handful per loan, join on the loan alone.  A loan with a long
-    history is therefore never compared all against all.
+    needed.  A bounded version meets only those starting in a block of days about
+    as long as its own span; open versions, a handful per loan, join on the loan
+    alone.  A loan with a long history is therefore never compared all against all.
     """
     rows = (
         snapshots.where(F.col("driven_ubl_guid").isNotNull())
@@ -69,32 +69,24 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30, max_
         .withColumn("row", F.struct(*_SNAPSHOT_ROW))
     )
 
-    def bucket(ts):
-        return F.floor(F.unix_date(F.to_date(ts)) / F.lit(bucket_days))
-
     first = rows.select(
         "driven_ubl_guid", F.col("row").alias("x"), F.col("copies").alias("x_copies"),
         F.col("dbt_valid_from").alias("x_from"), F.col("dbt_valid_to").alias("x_to"),
     )
     second = rows.select(
         "driven_ubl_guid", F.col("row").alias("y"), F.col("copies").alias("y_copies"),
-        F.col("dbt_valid_from").alias("y_from"), bucket(F.col("dbt_valid_from")).alias("__bucket"),
-    )
-    span = bucket(F.col("x_to")) - bucket(F.col("x_from"))
-    short = F.col("x_to").isNotNull() & (F.col("x_from") < F.col("x_to")) & (span <= max_span_buckets)
-    bounded = first.where(short).withColumn(
-        "__bucket", F.explode(F.sequence(bucket(F.col("x_from")), bucket(F.col("x_to"))))
+        F.col("dbt_valid_from").alias("y_from"),
     )
+    blocks = span_blocks(F.to_date("x_from"), F.to_date("x_to"), bucket_days)
+    bounded = first.withColumn("__block", F.explode(blocks))
+    starts = second.withColumn("__block", F.explode(day_blocks(F.to_date("y_from"), bucket_days)))
     # y starts inside x: x_from <= y_from < x_to (NULL x_to unbounded).
     inside = (F.col("x_from") <= F.col("y_from")) & (
         F.col("x_to").isNull() | (F.col("y_from") < F.col("x_to"))
     )
-    pairs = bounded.join(second, on=["driven_ubl_guid", "__bucket"], how="inner").where(inside).drop("__bucket")
-    pairs = pairs.unionByName(
-        first.where(F.col("x_to").isNull() | (span > max_span_buckets))
-        .join(second.drop("__bucket"), on="driven_ubl_guid", how="inner")
-        .where(inside)
-    )
+    pairs = bounded.join(starts, on=["driven_ubl_guid", "__block"], how="inner").where(inside).drop("__block")
+    current = first.where(F.col("x_to").isNull())
+    pairs = pairs.unionByName(current.join(second, on="driven_ubl_guid", how="inner").where(inside))
     x_upd, y_upd = F.col("x.dbt_updated_at"), F.col("y.dbt_updated_at")
     updated_earlier = (x_upd < y_upd) | (x_upd.isNotNull() & y_upd.isNull())
     x_first = (F.col("x_from") < F.col("y_from")) | ((F.col("x_from") == F.col("y_from")) & updated_earlier)
@@ -110,5 +102,3 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30, max_
         F.col("y.dbt_valid_to").alias("second_valid_to"),
         F.col("y.dbt_updated_at").alias("second_updated_at"),
     )
-
-

@@ -21,12 +21,12 @@ from builders import frame
 BASE = dt.datetime(2024, 1, 1)
 
 
-def _intervals(rng):
+def _intervals(rng, longest):
     rows = []
     for loan in ["a", "b", "c"]:
         start = BASE
         for version in range(rng.randint(3, 25)):
-            length = dt.timedelta(hours=rng.randint(1, 24 * 70))
+            length = dt.timedelta(hours=rng.randint(1, 24 * longest))
             end = None if rng.random() < 0.08 else start + length
             updated = None if rng.random() < 0.1 else start + dt.timedelta(minutes=rng.randint(0, 10_000))
             rows.append((loan, start, end, updated, f"v{version}"))
@@ -37,17 +37,16 @@ def _intervals(rng):
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
 @pytest.mark.parametrize("open_ended", [True, False])
-@pytest.mark.parametrize("max_span", [36, 2])
-def test_interval_lookup_matches_brute_force(spark, seed, open_ended, max_span):
+@pytest.mark.parametrize("longest", [70, 2500])
+def test_interval_lookup_matches_brute_force(spark, seed, open_ended, longest):
     rng = random.Random(seed)
-    versions = _intervals(rng)
-    keys = sorted({(loan, (BASE + dt.timedelta(days=rng.randint(-5, 400))).date())
+    versions = _intervals(rng, longest)
+    keys = sorted({(loan, (BASE + dt.timedelta(days=rng.randint(-5, 6 * longest))).date())
                    for loan in ["a", "b", "c", "z"] for _ in range(60)})
     schema = "loan STRING, vf TIMESTAMP_NTZ, vt TIMESTAMP_NTZ, upd TIMESTAMP_NTZ, name STRING"
     got = interval_lookup(
         frame(spark, keys, "loan STRING, day DATE"), "loan", "day", frame(spark, versions, schema), "vf", "vt",
         [F.col("upd").desc_nulls_first(), F.col("vf").desc(), F.col("name")], open_ended=open_ended, bucket_days=7,
-        max_span_buckets=max_span,
     )
     got = {(r["loan"], r["day"]): r["name"] for r in got.collect()}
     expected = {}
@@ -113,15 +112,14 @@ def test_filters_reach_the_ledger_scan(spark):
     assert "ReadSchema: struct<loan_guid:string,correlation_id:string,correlation_guid:string" in plan
 
 
-@pytest.mark.parametrize("max_span", [0, 1, 36])
-def test_snapshot_overlaps_with_long_intervals_on_the_key_path(spark, max_span):
+@pytest.mark.parametrize("days", [1, 7, 30])
+def test_snapshot_overlaps_do_not_depend_on_the_block_size(spark, days):
     from bouncebook.plans.quality import snapshot_interval_overlaps
     from bouncebook.plans.reference_sql import REFERENCE_SQL
     from bouncebook.sources.tables import load_sources
     from compare import diff, duckdb_rows
 
     source_dir = data_dir("sf0.01")
-    got = snapshot_interval_overlaps(load_sources(spark, source_dir).loan_snapshots, bucket_days=7,
-                                     max_span_buckets=max_span)
+    got = snapshot_interval_overlaps(load_sources(spark, source_dir).loan_snapshots, bucket_days=days)
     expected = duckdb_rows(REFERENCE_SQL["snapshot_interval_overlaps"], source_dir)[1]
     assert not diff([tuple(r) for r in got.collect()], expected)
