@@ -3,6 +3,7 @@
 The text's likelihood under each language comes from byte trigrams. How far declared languages
 and address suffixes can be trusted, and which languages a host publishes, is learned from all
 rows by grouped aggregation, with hosts smoothed towards their domain and domains towards the corpus.
+A background of mixed-up bytes competes with the languages, so that text in none of them is noticed.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def identify(rows: DataFrame, samples: DataFrame, languages: int = 50) -> DataFr
     rows needs id, text, declared (language named by the markup), suffix (end of the address),
     host and domain, any of them null; samples (text, lang) teach the trigrams, their `languages` commonest
     languages are told apart. Returns id, text_key (a hash that tells apart rows sharing an id),
-    language, probability and n_bytes, with a row per input row. A row without text is judged by the other
-    evidence; without any evidence it gets the corpus's commonest language.
+    language, probability (against the other languages and none of them) and n_letters (bytes of letters), with a
+    row per input row. A row without letters is judged by the other evidence; without any evidence it gets the
+    corpus's commonest language.
     """
     named = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     names = sorted(r["lang"] for r in named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
@@ -40,12 +42,13 @@ def identify(rows: DataFrame, samples: DataFrame, languages: int = 50) -> DataFr
     counts = named.mapInArrow(_trigram_counts(names), "lang int, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
     table = np.full((TRIGRAMS, len(names)), 0.5)
     table[counts["code"].to_numpy(), counts["lang"].to_numpy()] += counts["n"].to_numpy()
-    table = np.log(table / table.sum(0)).astype(np.float32)
+    table = table / table.sum(0)
+    table = np.log(np.column_stack([table, _background(table)])).astype(np.float32)
     evidence = ["declared", "suffix", "host", "domain"]
     clean = lambda c: F.lower(F.trim(F.coalesce(F.col(c).cast("string"), F.lit("")))).alias(c)
-    likely = stored(rows.select("id", F.xxhash64("text").alias("text_key"), *map(clean, evidence), "text").mapInArrow(_likelihoods(table), "id long, text_key long, declared string, suffix string, host string, domain string, n_bytes long, likelihood array<double>"))
+    likely = stored(rows.select("id", F.xxhash64("text").alias("text_key"), *map(clean, evidence), "text").mapInArrow(_likelihoods(table), "id long, text_key long, declared string, suffix string, host string, domain string, n_letters long, foreign double, likelihood array<double>"))
     text_only = [_odds([F.get("likelihood", F.lit(i)) for i in range(len(names))], i) for i in range(len(names))]
-    guesses = likely.select(*evidence, *(p.alias(f"p{i}") for i, p in enumerate(text_only)), "n_bytes").where("n_bytes > 0")
+    guesses = likely.select(*evidence, *(p.alias(f"p{i}") for i, p in enumerate(text_only)), "n_letters", "foreign").where("n_letters > 0 and foreign < 0")
     shares = [F.sum(f"p{i}").alias(f"s{i}") for i in range(len(names))]
     total = guesses.agg(*shares).first()
     whole = np.array([total[i] or 0.0 for i in range(len(names))]) + 1
@@ -65,10 +68,10 @@ def identify(rows: DataFrame, samples: DataFrame, languages: int = 50) -> DataFr
     # A group's share over the corpus's share is the likelihood ratio that its mark contributes.
     ratio = lambda level, i: F.when(F.col(level) == "", 0.0).otherwise(F.coalesce(F.log(F.col(f"{level}{i}") / corpus[i]), F.lit(0.0)))
     scores = [F.get("likelihood", F.lit(i)) + float(np.log(corpus[i])) + ratio("host", i) + ratio("declared", i) + ratio("suffix", i) for i in range(len(names))]
-    judged = judged.select("id", "text_key", "n_bytes", *(s.alias(f"score{i}") for i, s in enumerate(scores)))
+    judged = judged.select("id", "text_key", "n_letters", "foreign", *(s.alias(f"score{i}") for i, s in enumerate(scores)))
     columns = [F.col(f"score{i}") for i in range(len(names))]
     best = F.array_max(F.array(*(F.struct(_odds(columns, i).alias("probability"), F.lit(name).alias("language")) for i, name in enumerate(names))))
-    return judged.withColumn("best", best).select("id", "text_key", F.col("best.language").alias("language"), F.col("best.probability").alias("probability"), "n_bytes")
+    return judged.withColumn("best", best).select("id", "text_key", F.col("best.language").alias("language"), (F.col("best.probability") / (1 + F.exp("foreign"))).alias("probability"), "n_letters")
 
 
 def _odds(scores: list[Column], i: int) -> Column:
@@ -76,8 +79,26 @@ def _odds(scores: list[Column], i: int) -> Column:
     return 1 / sum((F.exp(F.least(s - scores[i], F.lit(500.0))) for s in scores), F.lit(0.0))
 
 
-def _trigrams(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray]]:
-    """Rows, trigram codes and where each row's codes begin; A-Z in lower case, other ASCII than letters as spaces."""
+def _background(table: np.ndarray) -> np.ndarray:
+    """Probability of every trigram in text of no language.
+
+    Half of it is even over all trigrams, half has bytes in random order: letters from a to z, spaces
+    as often as five of them, and now and then a byte of a non-ASCII letter. Spaces alone say nothing for or
+    against a language.
+    """
+    share = np.zeros(256)
+    share[97:123], share[32], share[128:] = 0.85 / 31, 0.85 * 5 / 31, 0.15 / 128
+    used = np.flatnonzero(share)
+    first, second, third = (c[used] for c in _CODES)
+    found = np.bincount((first[:, None, None] ^ second[:, None] ^ third).ravel(), np.einsum("i,j,k->ijk", *[share[used]] * 3).ravel(), TRIGRAMS)
+    found = found / 2 + 0.5 / TRIGRAMS
+    blank = _CODES[0][32] ^ _CODES[1][32] ^ _CODES[2][32]
+    found[blank] = table[blank].max()
+    return found
+
+
+def _trigrams(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, trigram codes, where each row's codes begin, and its letters; A-Z in lower case, other ASCII than letters as spaces."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
@@ -88,7 +109,8 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray]]
         codes = np.zeros(len(part), np.int64)
         if len(part) > 2:
             codes[:-2] = _CODES[0][part[:-2]] ^ _CODES[1][part[1:-1]] ^ _CODES[2][part[2:]]
-        yield range(lo, hi), codes, offsets[lo : hi + 1] - offsets[lo]
+        bounds = offsets[lo : hi + 1] - offsets[lo]
+        yield range(lo, hi), codes, bounds, sums(part != 32, bounds).astype(np.int64)
         lo = hi
 
 
@@ -103,7 +125,7 @@ def _trigram_counts(names: list[str]):
         found = np.zeros((len(names), TRIGRAMS), np.int64)
         for batch in batches:
             langs = np.array([number.get(x, -1) for x in batch.column("lang").to_pylist()])
-            for rows, codes, bounds in _trigrams(batch.column("text")):
+            for rows, codes, bounds, _ in _trigrams(batch.column("text")):
                 which = np.repeat(langs[rows.start : rows.stop], np.diff(bounds))
                 found += np.bincount((which * TRIGRAMS + codes)[which >= 0], minlength=found.size).reshape(found.shape)
         lang, code = np.nonzero(found)
@@ -115,11 +137,14 @@ def _trigram_counts(names: list[str]):
 def _likelihoods(table: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, codes, bounds in _trigrams(batch.column("text")):
+            for rows, codes, bounds, letters in _trigrams(batch.column("text")):
                 scores = np.stack([sums(table[:, i][codes], bounds) for i in range(table.shape[1])], 1) * TEMPER
-                scores = np.maximum(scores - scores.max(1, keepdims=True), -MOST)
+                scores, none = scores[:, :-1], scores[:, -1]
+                best = scores.max(1)
+                foreign = np.where(letters > 0, np.clip(none - best, -MOST, MOST), -MOST)
+                scores = np.maximum(scores - best[:, None], -MOST)
                 part = batch.slice(rows.start, len(rows)).drop_columns(["text"])
-                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * table.shape[1], scores.ravel())
-                yield pa.record_batch([*part.columns, pa.array(np.diff(bounds)), lists], [*part.schema.names, "n_bytes", "likelihood"])
+                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * scores.shape[1], scores.ravel())
+                yield pa.record_batch([*part.columns, pa.array(letters), pa.array(foreign), lists], [*part.schema.names, "n_letters", "foreign", "likelihood"])
 
     return run

@@ -16,13 +16,13 @@ from bouncebook.llm.tables import broadcast_if_small, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop blank documents and those whose most probable language is less likely than all others together."""
+    """Drop documents without letters and those whose most probable language is less likely than all others and none together."""
     rows = docs.select(
         F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.lit(None).alias("suffix"),
         F.col("source").alias("host"), F.regexp_extract("source", r"^[^0-9]*", 0).alias("domain"),
     )
     judged = language.identify(rows, docs)
-    return _without(docs, judged.where("n_bytes = 0 or probability < 0.5").withColumnRenamed("id", "doc_id"))
+    return _without(docs, judged.where("n_letters = 0 or probability < 0.5").withColumnRenamed("id", "doc_id"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
