@@ -84,14 +84,15 @@ def listed(spans: Column) -> Column:
 def _near(parts: DataFrame, others: DataFrame, scope: int, times: int) -> DataFrame:
     """The parts with at least `times` others (1 or 2) starting within scope of them.
 
-    Starts are joined by cells of `scope` characters. The first and last start in each cell
-    decide, so no pairs of parts are formed however many a text holds.
+    Starts are joined by cells of `scope` characters. Of a neighbouring cell, the side next to the part
+    is in scope, so the first two and last two starts of each cell tell whether there are two; no pairs
+    of parts are formed however many a text holds.
     """
-    cells = others.groupBy("doc_id", "text_key", "cell").agg(F.min("start").alias("first"), F.max("start").alias("last"))
-    cells = cells.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "first", "last", F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("near"))
+    cells = others.groupBy("doc_id", "text_key", "cell").agg(F.array_sort(F.collect_set("start")).alias("all"))
+    outer = F.array_union(F.slice("all", 1, 2), F.slice("all", -2, 2)).alias("starts")
+    cells = cells.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), outer, F.explode(F.array(F.col("cell") - 1, F.col("cell"), F.col("cell") + 1)).alias("near"))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & (F.col("cell") == F.col("near"))
-    within = lambda c: (F.abs(F.col(c) - F.col("start")) <= scope).cast("int")
-    hits = F.when(F.col("first") == F.col("last"), within("first")).otherwise(within("first") + within("last"))
+    hits = F.size(F.filter("starts", lambda s: F.abs(s - F.col("start")) <= scope))
     return parts.join(cells, same).groupBy(*parts.columns).agg(F.sum(hits).alias("hits")).where(F.col("hits") >= times).select(parts.columns)
 
 
