@@ -20,8 +20,10 @@ from bouncebook.llm.words import Block, blocks, sums
 STATES, SYMBOLS = 8, 8192
 #: Commonest words whose counts every task holds; the counts of all others are joined.
 KNOWN_WORDS = 1 << 17
-#: Training passes over a first sample of texts, to tell the states apart, and then over all of them.
-SAMPLE_TEXTS, SAMPLE_PASSES, PASSES = 3000, 25, 2
+#: Training ends when a pass over all texts adds less than this to the log-likelihood of a token.
+SETTLED = 1e-4
+#: Tokens that training works on at a time.
+CHUNK = 1 << 17
 #: Training cuts texts into runs of this many words, so that runs are processed side by side.
 RUN = 64
 END = 0x5BD1E995  # stands for the hash of the end token
@@ -135,16 +137,15 @@ def _train(learned: DataFrame, words: _Words, n_tokens: int) -> tuple[np.ndarray
     random = np.random.default_rng(7)
     emit = share * random.gamma(2.0, size=(STATES, SYMBOLS))
     model = (np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / (STATES - 1)) + np.eye(STATES) * (0.9 - 0.1 / (STATES - 1)), emit / emit.sum(1, keepdims=True))
-    sample = learned.orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).toArrow().combine_chunks().to_batches()
-    sample = [words.ranks(_tokens(b)[0]) for batch in sample for b in blocks(batch.column("text"), lower=True)]
-    for _ in range(SAMPLE_PASSES if sample else 0):
-        model = _reestimated([sum(c) for c in zip(*(_expected(ranks, model) for ranks in sample))], share)
-    for _ in range(PASSES):
-        rows = learned.mapInArrow(_expectations(words, model), "state int, part int, n array<double>")
+    encoded = stored(learned.mapInArrow(_encoded(words), "symbols binary"))
+    before, now = -np.inf, -np.inf
+    while n_tokens and (before == -np.inf or now - before >= SETTLED * n_tokens):
+        rows = encoded.mapInArrow(_expectations(model), "state int, part int, n array<double>")
         rows = rows.select("state", "part", F.posexplode("n").alias("at", "n")).groupBy("state", "part", "at").agg(F.sum("n").alias("n")).toArrow()
-        whole = np.zeros((STATES, 2, max(SYMBOLS, STATES + 1)))
+        whole = np.zeros((STATES, 2, max(SYMBOLS, STATES + 2)))
         whole[rows["state"].to_numpy(), rows["part"].to_numpy(), rows["at"].to_numpy()] = rows["n"].to_numpy()
         model = _reestimated([whole[:, 0, STATES], whole[:, 0, :STATES], whole[:, 1, :SYMBOLS]], share)
+        before, now = now, whole[0, 0, STATES + 1]
     return model
 
 
@@ -158,43 +159,61 @@ def _symbols(ranks: np.ndarray) -> np.ndarray:
     return np.where(ranks < SYMBOLS - 1, ranks + 1, 0)
 
 
-def _expected(ranks: np.ndarray, model: tuple) -> list[np.ndarray]:
-    """Expected starts, moves and emissions by state, over runs of RUN tokens."""
-    start, move, emit = model
-    symbols = _symbols(np.where(np.arange(-(-len(ranks) // RUN) * RUN) < len(ranks), np.pad(ranks, (0, -len(ranks) % RUN)), 0)).reshape(-1, RUN).T
-    likely = emit.T[symbols]  # time, run, state
-    if len(ranks) % RUN:
-        likely[len(ranks) % RUN :, -1] = 1  # padding says nothing
-    ahead, scale = np.empty_like(likely), np.empty(likely.shape[:2])
-    now = start * likely[0]
+def _encoded(words: _Words):
+    """The symbols of each text, as 16-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text"), lower=True):
+                hashes, first = _tokens(block)
+                symbols = _symbols(words.ranks(hashes)).astype(np.int16)
+                yield pa.record_batch({"symbols": pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * 2).astype(np.int32)), pa.py_buffer(symbols)])})
+
+    return run
+
+
+def _expected(symbols: np.ndarray, model: tuple) -> list[np.ndarray]:
+    """Expected starts, moves and emissions by state, over runs of RUN tokens, and their log-likelihood."""
+    start, move, emit = (m.astype(np.float32) for m in model)
+    rest = len(symbols) % RUN
+    symbols = np.ascontiguousarray(np.pad(symbols, (0, -len(symbols) % RUN)).reshape(-1, RUN).T)
+    likely = np.stack([emit.take(now, 1) for now in symbols])  # time, state, run
+    if rest:
+        likely[rest:, :, -1] = 1  # padding says nothing
+    ahead, scale = np.empty_like(likely), np.empty(symbols.shape, np.float32)
+    now = start[:, None] * likely[0]
     for t in range(RUN):
         if t:
-            now = (ahead[t - 1] @ move) * likely[t]
-        scale[t] = now.sum(1)
-        ahead[t] = now / scale[t][:, None]
-    moves, back = np.zeros_like(move), np.ones(likely.shape[1:])
+            now = (move.T @ ahead[t - 1]) * likely[t]
+        scale[t] = now.sum(0)
+        np.divide(now, scale[t], out=ahead[t])
+    moves, back = np.zeros(move.shape), np.ones(likely.shape[1:], np.float32)
     for t in range(RUN - 1, 0, -1):
-        after = likely[t] * back / scale[t][:, None]
-        likely[t] = ahead[t] * back  # from here on the probability of each state
-        moves += ahead[t - 1].T @ after
-        back = after @ move.T
+        after = likely[t] * back / scale[t]
+        np.multiply(ahead[t], back, out=likely[t])  # from here on the probability of each state
+        whole = -1 if rest and t >= rest else None  # the padded run has ended
+        moves += ahead[t - 1, :, :whole] @ after[:, :whole].T
+        back = move @ after
     likely[0] = ahead[0] * back
-    if len(ranks) % RUN:
-        likely[len(ranks) % RUN :, -1] = 0
+    if rest:
+        likely[rest:, :, -1] = 0
     flat = symbols.ravel()
-    return [likely[0].sum(0), moves * move, np.stack([np.bincount(flat, likely[:, :, s].ravel(), SYMBOLS) for s in range(len(start))])]
+    return [likely[0].sum(1), moves * move, np.stack([np.bincount(flat, likely[:, s].ravel(), SYMBOLS) for s in range(len(start))]), np.log(scale).sum(dtype=np.float64)]
 
 
-def _expectations(words: _Words, model: tuple):
+def _expectations(model: tuple):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            for block in blocks(batch.column("text"), lower=True):
-                found = _expected(words.ranks(_tokens(block)[0]), model)
+            texts = batch.column("symbols").cast(pa.large_binary())
+            lo, hi = np.frombuffer(texts.buffers()[1], np.int64)[[texts.offset, texts.offset + len(texts)]] // 2
+            symbols = np.frombuffer(texts.buffers()[2] or b"", np.int16)[lo:hi]
+            for at in range(0, len(symbols), CHUNK):
+                found = _expected(symbols[at : at + CHUNK], model)
                 total = found if total is None else [a + b for a, b in zip(total, found)]
         if total is not None:
-            start, move, emit = total
-            parts = [np.append(m, s) for m, s in zip(move, start)] + list(emit)
+            start, move, emit, likelihood = total
+            parts = [np.append(m, [s, likelihood]) for m, s in zip(move, start)] + list(emit)
             yield pa.record_batch({"state": pa.array([*range(STATES)] * 2, pa.int32()), "part": pa.array([0] * STATES + [1] * STATES, pa.int32()), "n": pa.array(parts, pa.list_(pa.float64()))})
 
     return run
