@@ -1,8 +1,8 @@
 """Benchmark text found in a corpus through a positional index of its rare terms.
 
 Every run of `window` words of an item is one phrase. The corpus-wide counts of all benchmark
-terms tell the rarest term of each phrase; only the postings of those terms are stored, each with
-its position and the words around it. A posting shifted by the term's offset is a candidate
+terms tell the rarest terms of each phrase, one more than may be missing where it nearly occurs; only
+the postings of those terms are stored, each with its position and the words around it. A posting shifted by the term's offset is a candidate
 start, at which the positions of the phrase's other terms are compared in place, so the long
 posting lists of common words never leave their documents. All steps are built-in Spark functions.
 """
@@ -64,10 +64,15 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, window: int) -> DataFram
     placed = docs.where("text is not null").select("doc_id", _text_key(), _words("text").alias("words"))
     placed = placed.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word")).withColumn("term", F.lower("word"))
     counts = reduce(DataFrame.union, [placed.select("term").join(in_scan(terms, i), "term").groupBy("term").count() for i in range(max(scans, 1))])
+    distinct = F.array_distinct("words")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")))
     rarest = (
-        phrases.select("phrase", "words", F.posexplode("words").alias("offset", "word")).withColumn("term", F.lower("word"))
-        .join(counts, "term")
-        .groupBy("phrase", "words").agg(F.min(F.struct("count", "term", "offset")).alias("key"))
+        phrases.select("phrase", "words", F.explode(distinct).alias("word")).withColumn("term", F.lower("word"))
+        .withColumn("offset", F.array_position("words", F.col("word")).cast("int") - 1)
+        .join(counts, "term", "left")
+        .groupBy("phrase", "words").agg(ranked.alias("ranked"))
+        .select("phrase", "words", F.explode(F.slice("ranked", 1, F.floor(F.size(distinct) / 5).cast("int") + 1)).alias("key"))
+        .where("key.count > 0")
         .select("phrase", "words", "key.term", "key.offset")
         .transform(stored)
     )
@@ -80,10 +85,10 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, window: int) -> DataFram
     length, start = F.size("words"), F.col("at") - F.col("offset")
     there = F.when(start >= 0, F.translate(F.array_join(F.slice("around", F.greatest(start - F.col("from"), F.lit(0)) + 1, length), " "), CAPITALS, CAPITALS.lower()))
     exact = F.coalesce(there == F.col("phrase"), F.lit(False))
-    close = F.size(F.array_intersect(F.transform("around", lambda w: F.lower(w)), "words")) * 5 >= F.size(F.array_distinct("words")) * 4
+    close = F.size(F.array_intersect(F.transform("around", lambda w: F.lower(w)), "words")) * 5 >= F.size(distinct) * 4
     return (
         postings.join(rarest, "term").withColumn("exact", exact).where(F.col("exact") | close)
-        .select("doc_id", "text_key", start.alias("start"), length.alias("length"), "phrase", "exact")
+        .select("doc_id", "text_key", start.alias("start"), length.alias("length"), "phrase", "exact").distinct()
     )
 
 
