@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.llm.tables import stored
@@ -25,18 +25,18 @@ TEMPER, MOST = 0.3, 200.0
 PRIOR_ROWS = 20.0
 
 
-def identify(rows: DataFrame, samples: DataFrame, languages: int = 50) -> DataFrame:
+def identify(rows: DataFrame, samples: DataFrame) -> DataFrame:
     """Most probable language of every row.
 
     rows needs id, text, declared (language named by the markup), suffix (end of the address),
-    host and domain, any of them null; samples (text, lang) teach the trigrams, their `languages` commonest
-    languages are told apart. Returns id, text_key (a hash that tells apart rows sharing an id),
+    host and domain, any of them null; samples (text, lang) teach the trigrams of every
+    language they name. Returns id, text_key (a hash that tells apart rows sharing an id),
     language, probability (against the other languages and none of them) and n_letters (bytes of letters), with a
     row per input row. A row without letters is judged by the other evidence; without any evidence it gets the
     corpus's commonest language.
     """
     named = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    names = sorted(r["lang"] for r in named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect())
+    names = sorted(r["lang"] for r in named.select("lang").distinct().collect())
     if not names:
         raise ValueError("samples of at least one language are needed")
     counts = named.mapInArrow(_trigram_counts(names), "lang int, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
@@ -46,37 +46,32 @@ def identify(rows: DataFrame, samples: DataFrame, languages: int = 50) -> DataFr
     table = np.log(np.column_stack([table, _background(table)])).astype(np.float32)
     evidence = ["declared", "suffix", "host", "domain"]
     clean = lambda c: F.lower(F.trim(F.coalesce(F.col(c).cast("string"), F.lit("")))).alias(c)
-    likely = stored(rows.select("id", F.xxhash64("text").alias("text_key"), *map(clean, evidence), "text").mapInArrow(_likelihoods(table), "id long, text_key long, declared string, suffix string, host string, domain string, n_letters long, foreign double, likelihood array<double>"))
-    text_only = [_odds([F.get("likelihood", F.lit(i)) for i in range(len(names))], i) for i in range(len(names))]
-    guesses = likely.select(*evidence, *(p.alias(f"p{i}") for i, p in enumerate(text_only)), "n_letters", "foreign").where("n_letters > 0 and foreign < 0")
-    shares = [F.sum(f"p{i}").alias(f"s{i}") for i in range(len(names))]
-    total = guesses.agg(*shares).first()
-    whole = np.array([total[i] or 0.0 for i in range(len(names))]) + 1
-    corpus = (whole / whole.sum()).tolist()
+    likely = stored(rows.select("id", F.xxhash64("text").alias("text_key"), *map(clean, evidence), "text").mapInArrow(_likelihoods(table), "id long, text_key long, declared string, suffix string, host string, domain string, n_letters long, foreign double, likelihood array<double>, guess array<double>"))
+    guesses = likely.where("n_letters > 0 and foreign < 0").select(*evidence, F.posexplode("guess").alias("at", "p"))
+    whole = np.ones(len(names))
+    for row in guesses.groupBy("at").agg(F.sum("p").alias("p")).collect():
+        whole[row["at"]] += row["p"]
+    corpus = F.array(*map(F.lit, (whole / whole.sum()).tolist()))
 
     def smoothed(level: str, wider: DataFrame | None) -> DataFrame:
-        """Share of each language in each group of a level, as l0, l1, ..."""
-        groups = guesses.groupBy(*([level] if wider is None or level == "domain" else ["domain", level])).agg(*shares)
-        if wider is not None:
-            groups = groups.join(wider, "domain")
-        own = sum((F.col(f"s{i}") for i in range(len(names))), F.lit(0.0))
-        up = lambda i: F.lit(corpus[i]) if wider is None else F.col(f"domain{i}")
-        return groups.select(*(c for c in groups.columns if c in evidence), *(((F.col(f"s{i}") + PRIOR_ROWS * up(i)) / (own + PRIOR_ROWS)).alias(f"{level}{i}") for i in range(len(names))))
-
-    domains = smoothed("domain", None)
-    judged = likely.join(smoothed("host", domains), ["domain", "host"], "left").join(smoothed("declared", None), "declared", "left").join(smoothed("suffix", None), "suffix", "left")
-    # A group's share over the corpus's share is the likelihood ratio that its mark contributes.
-    ratio = lambda level, i: F.when(F.col(level) == "", 0.0).otherwise(F.coalesce(F.log(F.col(f"{level}{i}") / corpus[i]), F.lit(0.0)))
-    scores = [F.get("likelihood", F.lit(i)) + float(np.log(corpus[i])) + ratio("host", i) + ratio("declared", i) + ratio("suffix", i) for i in range(len(names))]
-    judged = judged.select("id", "text_key", "n_letters", "foreign", *(s.alias(f"score{i}") for i, s in enumerate(scores)))
-    columns = [F.col(f"score{i}") for i in range(len(names))]
-    best = F.array_max(F.array(*(F.struct(_odds(columns, i).alias("probability"), F.lit(name).alias("language")) for i, name in enumerate(names))))
-    return judged.withColumn("best", best).select("id", "text_key", F.col("best.language").alias("language"), (F.col("best.probability") / (1 + F.exp("foreign"))).alias("probability"), "n_letters")
-
-
-def _odds(scores: list[Column], i: int) -> Column:
-    """Probability of the i-th of several log scores."""
-    return 1 / sum((F.exp(F.least(s - scores[i], F.lit(500.0))) for s in scores), F.lit(0.0))
+        """Share of each language in each group of a level, as an array."""
+        keys = [level] if wider is None else ["domain", level]
+        groups = guesses.groupBy(*keys, "at").agg(F.sum("p").alias("p")).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("at", "p"))).alias("own"), F.sum("p").alias("n"))
+        groups = groups if wider is None else groups.join(wider, "domain")
+        share = F.zip_with("own", corpus if wider is None else F.col("domain_share"), lambda s, up: (s["p"] + PRIOR_ROWS * up) / (F.col("n") + PRIOR_ROWS))
+        return groups.select(*keys, share.alias(f"{level}_share"))
+
+    judged = likely.join(smoothed("host", smoothed("domain", None)), ["domain", "host"], "left").join(smoothed("declared", None), "declared", "left").join(smoothed("suffix", None), "suffix", "left")
+    scores = F.zip_with("likelihood", corpus, lambda s, c: s + F.log(c))
+    for level in ("host", "declared", "suffix"):
+        # A group's share over the corpus's share is the likelihood ratio that its mark contributes.
+        ratio = F.when(F.col(level) != "", F.zip_with(f"{level}_share", corpus, lambda s, c: F.log(s / c)))
+        scores = F.zip_with(scores, F.coalesce(ratio, F.array_repeat(F.lit(0.0), len(names))), lambda s, more: s + more)
+    judged = judged.select("id", "text_key", "n_letters", "foreign", scores.alias("scores"))
+    best = F.array_max(F.zip_with("scores", F.array(*map(F.lit, names)), lambda s, name: F.struct(s.alias("score"), name.alias("language"))))
+    total = F.aggregate("scores", F.lit(0.0), lambda sum, s: sum + F.exp(s))
+    judged = judged.select("id", "text_key", "n_letters", "foreign", best.alias("best"), total.alias("total"))
+    return judged.select("id", "text_key", F.col("best.language").alias("language"), (F.exp("best.score") / F.col("total") / (1 + F.exp("foreign"))).alias("probability"), "n_letters")
 
 
 def _background(table: np.ndarray) -> np.ndarray:
@@ -144,7 +139,9 @@ def _likelihoods(table: np.ndarray):
                 foreign = np.where(letters > 0, np.clip(none - best, -MOST, MOST), -MOST)
                 scores = np.maximum(scores - best[:, None], -MOST)
                 part = batch.slice(rows.start, len(rows)).drop_columns(["text"])
-                lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * scores.shape[1], scores.ravel())
-                yield pa.record_batch([*part.columns, pa.array(letters), pa.array(foreign), lists], [*part.schema.names, "n_letters", "foreign", "likelihood"])
+                guess = np.exp(scores)
+                guess /= guess.sum(1, keepdims=True)
+                lists = [pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * scores.shape[1], x.ravel()) for x in (scores, guess)]
+                yield pa.record_batch([*part.columns, pa.array(letters), pa.array(foreign), *lists], [*part.schema.names, "n_letters", "foreign", "likelihood", "guess"])
 
     return run
