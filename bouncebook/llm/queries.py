@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bouncebook.llm import credentials, decontamination, embeddings, hidden_markov, language, mixing, shingle_join, substrings
+from bouncebook.llm import credentials, decontamination, embeddings, hidden_markov, language, mixing, sharding, shingle_join, substrings
 from bouncebook.llm import quality as discriminant
 from bouncebook.llm import toxicity as toxic
 from bouncebook.llm.labelled import held_out, training_labels
@@ -92,3 +92,11 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     aside = held_out(7, 2)
     scored = hidden_markov.score_texts(_table(spark, folder, "documents"), ~aside)
     return scored.select("doc_id", aside.alias("held_out"), *scored.columns[1:])
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in uniformly random order over eight shards whose sizes differ by one document at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.shuffle_into_shards(docs, 8)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
