@@ -430,6 +430,50 @@ def publish_report_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.table(DEFAULT_VIEW)
 
 
+# ---------------------------------------------------------------- collections and controls
+
+def open_nsf_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans with uncured bounces, their state and debt, and whether a payment plan runs."""
+    from bouncebook.plans.worklist import open_nsf_worklist as worklist
+
+    p = pipeline(spark, source_dir)
+    s = p.sources
+    return worklist(p.unflagged_transactions, s.loans, s.loan_snapshots, s.payment_plans, AS_OF)
+
+
+def repaired_loan_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan snapshots without overlaps or repeats."""
+    from bouncebook.plans.history import repaired_loan_history as repaired
+
+    return repaired(load_sources(spark, source_dir).loan_snapshots)
+
+
+def reversal_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reversed ledger legs and dollars per month, by what became of them."""
+    from bouncebook.plans.reconciliation import reversal_reconciliation as reconciled
+
+    p = pipeline(spark, source_dir)
+    s = p.sources
+    dropped = episodes.with_platform_flag(p.nsf_events).where("loan_has_platform_b and tk_transaction_id is null")
+    return reconciled(s.ledger, p.unflagged_transactions.where("is_nsf"), dropped, s.charges_a, s.charges_b, CONFIG)
+
+
+WRITEOFF_WINDOW_DAYS = 180
+
+
+def writeoff_curve_first_nsfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of episode-opening bounces whose loan is written off within 0 to 180 days, by cohort year."""
+    from bouncebook.plans.writeoffs import writeoff_curve
+
+    p = pipeline(spark, source_dir)
+    return writeoff_curve(p.transactions, p.sources.loan_snapshots, F.col("first_nsf"), WRITEOFF_WINDOW_DAYS, AS_OF)
+
+
+def censored_cure_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated share of bounces cured within 0 to 90 days by cohort year, recent bounces included."""
+    return cures.censored_cure_curve(pipeline(spark, source_dir).unflagged_transactions, F.col("is_nsf"), 90, AS_OF)
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_settings(spark: SparkSession, job: str, source_dir: str):

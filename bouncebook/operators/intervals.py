@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bouncebook.functions.calendar import midnight
@@ -35,6 +35,16 @@ def span_blocks(first: Column, last: Column, days: int) -> Column:
     return F.when(lo <= hi, F.transform(F.sequence(F.floor(lo / size), F.floor(hi / size)), lambda block: block * _SIZES + k))
 
 
+def only_used_sizes(blocks: DataFrame, used: DataFrame, block: str) -> DataFrame:
+    """``blocks`` without those of a size that no row of ``used`` has.
+
+    At most ``_SIZES`` values are broadcast, and days are no longer shuffled once for every
+    size that intervals could have.
+    """
+    size = F.pmod(F.col(block), F.lit(_SIZES))
+    return blocks.join(F.broadcast(used.select(size.alias("__size")).distinct()), size == F.col("__size"), "left_semi")
+
+
 def interval_lookup(
     keys: DataFrame,
     key: str,
@@ -67,6 +77,7 @@ def interval_lookup(
     start_day = F.to_date(F.col(start))
     first_day = F.when(midnight(start_day) == F.col(start), start_day).otherwise(F.date_add(start_day, 1))
     bounded = intervals.withColumn(_BUCKET, F.explode(span_blocks(first_day, F.to_date(F.col(end)), bucket_days)))
+    lookups = only_used_sizes(lookups, bounded, _BUCKET)
     covered = (F.col(start) <= at) & (at <= F.col(end))
     candidates = lookups.join(bounded, on=[key, _BUCKET], how="inner").where(covered).drop(_BUCKET)
     if open_ended:
@@ -87,3 +98,22 @@ def weekly_cover(snapshots: DataFrame, as_of: str, days: int = 7) -> DataFrame:
         "posted_date", F.explode(F.sequence(F.date_sub(F.col(as_of), days - 1), F.col(as_of)))
     )
     return top1(covered, ["posted_date"], [F.col(as_of).desc()])
+
+
+def earliest_start_ending_after(
+    keys: DataFrame, key: str, day: str, intervals: DataFrame, start: str, last_day: str
+) -> DataFrame:
+    """For each ``(key, day)``, the earliest ``start`` of an interval whose ``last_day`` is ``day`` or later.
+
+    A NULL ``last_day`` never ends.  Returns ``key``, ``day`` and ``start`` (NULL without such an
+    interval).  Intervals are reduced to one per key and last day, then a running minimum from
+    the latest day backwards answers all days at once, so a key costs at most one row for each
+    calendar day, however many intervals it has.
+    """
+    forever = F.lit("9999-12-31").cast("date")
+    ends = intervals.groupBy(key, F.coalesce(last_day, forever).alias(day)).agg(F.min(start).alias("__start"))
+    merged = keys.select(key, day, F.lit(None).cast("date").alias("__start"), F.lit(True).alias("__asked")).unionByName(
+        ends.withColumn("__asked", F.lit(False))
+    )
+    later = Window.partitionBy(key).orderBy(F.col(day).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return merged.withColumn(start, F.min("__start").over(later)).where("__asked").select(key, day, start)

@@ -133,25 +133,30 @@ def superseded_platform_a_nsfs(nsfs: DataFrame, snapshots: DataFrame, cfg: Repor
     )
 
 
-def surviving_nsfs(nsfs: DataFrame) -> DataFrame:
-    """The rows ``flagged_nsfs`` keeps, without computing flags.
+def with_platform_flag(nsfs: DataFrame) -> DataFrame:
+    """Bounces with ``loan_has_platform_b``, without computing episode flags.
 
-    Which rows survive the platform drop does not depend on snapshots, so
-    reports that never read ``is_first_nsf`` skip the snapshot lookup.
+    Per-day flags come first (partial aggregation), then the loan-wide flag over the
+    small per-day table, joined back on (loan, day) so no loan is one hot key.
     """
     rows = with_loan_keys(nsfs)
-    # Per-day flags first (partial aggregation), then the loan-wide flag over the
-    # small per-day table, joined back on (loan, day) so no loan is one hot key.
     has_b = (
         rows.groupBy(*_DAY_KEYS)
         .agg(F.max(F.col("tk_transaction_id").isNotNull()).alias("__day_has_b"))
         .select(*_DAY_KEYS, F.max("__day_has_b").over(Window.partitionBy(LOAN_KEY, LOAN_MISSING))
                 .alias("loan_has_platform_b"))
     )
-    return (
-        rows.join(has_b, on=_DAY_KEYS, how="inner")
-        .where(~F.col("loan_has_platform_b") | F.col("tk_transaction_id").isNotNull())
-        .select(*NSF_COLUMNS[:-1], F.lit(None).cast("boolean").alias("is_first_nsf"), NSF_COLUMNS[-1])
+    return rows.join(has_b, on=_DAY_KEYS, how="inner").select(*NSF_COLUMNS, "loan_has_platform_b")
+
+
+def surviving_nsfs(nsfs: DataFrame) -> DataFrame:
+    """The rows ``flagged_nsfs`` keeps, without computing flags.
+
+    Which rows survive the platform drop does not depend on snapshots, so
+    reports that never read ``is_first_nsf`` skip the snapshot lookup.
+    """
+    return with_platform_flag(nsfs).where(~F.col("loan_has_platform_b") | F.col("tk_transaction_id").isNotNull()).select(
+        *NSF_COLUMNS[:-1], F.lit(None).cast("boolean").alias("is_first_nsf"), NSF_COLUMNS[-1]
     )
 
 

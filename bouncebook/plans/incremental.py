@@ -9,8 +9,8 @@ whose inputs changed -- all of them, since a late resolution changes the
 episode flag of later bounces and a first platform B id removes older rows.
 Loans with a row on a day whose portfolio balance changed are recomputed too.
 
-The stored report is a keyed table bucketed by loan: only the buckets holding
-a recomputed loan are rewritten.  The new fingerprints are written before the
+The stored report is a table keyed by loan: a run writes the rows of the
+recomputed loans only, and a merge folds stored changes together.  The new fingerprints are written before the
 report commit and count as committed only with it, so a run stopped at any
 point and started again gives the same result, without duplicates.  On an
 empty target the first run recomputes every loan, i.e. it is a full build.
@@ -84,10 +84,10 @@ def _changed(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
 class IncrementalReport:
     """The stored report kept current by per-loan recomputation."""
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.root = target.rstrip("/")
-        self.table = KeyedTable(spark, f"{self.root}/nsf_report", REPORT_SCHEMA, ("loan_id",), buckets)
+        self.table = KeyedTable(spark, f"{self.root}/nsf_report", REPORT_SCHEMA, ("loan_id",))
 
     def _fingerprint_path(self, batch_id: int, kind: str) -> str:
         return f"{self.root}/fingerprints/b{batch_id:012d}/{kind}"

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bouncebook.operators.intervals import day_blocks, span_blocks
+from bouncebook.operators.intervals import day_blocks, only_used_sizes, span_blocks
 from bouncebook.sources.schemas import SOURCE_KEYS
 from bouncebook.sources.tables import Sources
 
@@ -51,11 +51,11 @@ _SNAPSHOT_ROW = (
 def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> DataFrame:
     """Pairs of versions of one loan whose validity intervals overlap beyond a shared end point.
 
-    x comes before y when it starts earlier, or starts at the same time and
-    was updated earlier (a NULL update time counting as latest); the pair
-    overlaps when y starts before x ends (a NULL end is unbounded).  Each copy
-    of a repeated row forms its own pairs; two copies never pair with each
-    other, as neither comes first.
+    x comes before y when it starts earlier, then when it was updated earlier,
+    then when it ends earlier (NULL counting as latest each time); the pair
+    overlaps when y starts before x ends.  Every row is a version of its own, so n
+    copies of a row form n(n-1)/2 pairs among themselves, and each copy pairs with
+    every other version that it overlaps.
 
     Identical rows are first collapsed with a multiplicity, so no row id is
     needed.  A bounded version meets only those starting in a block of days about
@@ -80,6 +80,7 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> D
     blocks = span_blocks(F.to_date("x_from"), F.to_date("x_to"), bucket_days)
     bounded = first.withColumn("__block", F.explode(blocks))
     starts = second.withColumn("__block", F.explode(day_blocks(F.to_date("y_from"), bucket_days)))
+    starts = only_used_sizes(starts, bounded, "__block")
     # y starts inside x: x_from <= y_from < x_to (NULL x_to unbounded).
     inside = (F.col("x_from") <= F.col("y_from")) & (
         F.col("x_to").isNull() | (F.col("y_from") < F.col("x_to"))
@@ -87,12 +88,15 @@ def snapshot_interval_overlaps(snapshots: DataFrame, bucket_days: int = 30) -> D
     pairs = bounded.join(starts, on=["driven_ubl_guid", "__block"], how="inner").where(inside).drop("__block")
     current = first.where(F.col("x_to").isNull())
     pairs = pairs.unionByName(current.join(second, on="driven_ubl_guid", how="inner").where(inside))
-    x_upd, y_upd = F.col("x.dbt_updated_at"), F.col("y.dbt_updated_at")
-    updated_earlier = (x_upd < y_upd) | (x_upd.isNotNull() & y_upd.isNull())
-    x_first = (F.col("x_from") < F.col("y_from")) | ((F.col("x_from") == F.col("y_from")) & updated_earlier)
-    out = pairs.where(x_first).select(
-        "driven_ubl_guid", "x", "y", (F.col("x_copies") * F.col("y_copies")).alias("__n")
+    order = lambda v: F.struct(
+        F.col(f"{v}.dbt_valid_from"), F.col(f"{v}.dbt_updated_at").isNull(), F.col(f"{v}.dbt_updated_at"),
+        F.col(f"{v}.dbt_valid_to").isNull(), F.col(f"{v}.dbt_valid_to"), F.col(v),
     )
+    same = F.col("x") == F.col("y")
+    among_copies = (F.col("x_copies") * (F.col("x_copies") - 1) / 2).cast("long")
+    out = pairs.where(same | (order("x") < order("y"))).select(
+        "driven_ubl_guid", "x", "y", F.when(same, among_copies).otherwise(F.col("x_copies") * F.col("y_copies")).alias("__n")
+    ).where("__n > 0")
     return out.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int")))).select(
         "driven_ubl_guid",
         F.col("x.dbt_valid_from").alias("first_valid_from"),

@@ -631,11 +631,10 @@ REFERENCE_SQL: dict[str, str] = {
                x.dbt_updated_at AS first_updated_at,
                y.dbt_valid_from AS second_valid_from, y.dbt_valid_to AS second_valid_to,
                y.dbt_updated_at AS second_updated_at
-        FROM loan_snapshots x JOIN loan_snapshots y ON x.driven_ubl_guid = y.driven_ubl_guid
-        WHERE (x.dbt_valid_from < y.dbt_valid_from
-               OR (x.dbt_valid_from = y.dbt_valid_from
-                   AND (x.dbt_updated_at < y.dbt_updated_at
-                        OR (x.dbt_updated_at IS NOT NULL AND y.dbt_updated_at IS NULL))))
+        FROM (SELECT *, row_number() OVER () AS n FROM loan_snapshots) x
+        JOIN (SELECT *, row_number() OVER () AS n FROM loan_snapshots) y ON x.driven_ubl_guid = y.driven_ubl_guid
+        WHERE (x.dbt_valid_from, coalesce(x.dbt_updated_at, TIMESTAMP '9999-01-01'), coalesce(x.dbt_valid_to, TIMESTAMP '9999-01-01'), x.n)
+              < (y.dbt_valid_from, coalesce(y.dbt_updated_at, TIMESTAMP '9999-01-01'), coalesce(y.dbt_valid_to, TIMESTAMP '9999-01-01'), y.n)
           AND (x.dbt_valid_to IS NULL OR y.dbt_valid_from < x.dbt_valid_to)""",
 }
 
@@ -659,4 +658,90 @@ REFERENCE_SQL.update({
         WHERE request_type = 'normal_payments' AND debit_amount > 0
           AND posted_at >= TIMESTAMP '2024-01-01 00:00:00'
         GROUP BY 1, 2""",
+    "open_nsf_worklist": _with("""
+        SELECT r.loan_id, any_value(l.merchant_guid) AS merchant_guid, count(*) AS open_count,
+               CAST(sum(r.amount) AS DECIMAL(38,2)) AS open_amount, min(r.posted_date) AS oldest_open_date,
+               DATE '2025-03-15' - min(r.posted_date) AS days_open, any_value(s.state) AS state, any_value(s.dpd) AS dpd,
+               any_value(s.outstanding_balance) AS outstanding_balance,
+               EXISTS (SELECT 1 FROM payment_plans p
+                       WHERE p.loan_guid = r.loan_id AND CAST(p.start_date AS DATE) <= DATE '2025-03-15'
+                         AND (p.end_date IS NULL OR CAST(p.end_date AS DATE) >= DATE '2025-03-15')) AS has_running_plan
+        FROM tx r LEFT JOIN loans l ON l.driven_ubl_guid = r.loan_id
+        LEFT JOIN (SELECT driven_ubl_guid, state, coalesce(overridden_dpd, final_delinquency) AS dpd, outstanding_balance
+                   FROM loan_snapshots
+                   WHERE dbt_valid_from <= TIMESTAMP '2025-03-15' AND (dbt_valid_to IS NULL OR dbt_valid_to >= TIMESTAMP '2025-03-15')
+                   QUALIFY row_number() OVER (
+                       PARTITION BY driven_ubl_guid
+                       ORDER BY dbt_updated_at DESC NULLS FIRST, dbt_valid_from DESC NULLS LAST, dbt_valid_to DESC NULLS FIRST,
+                                state NULLS LAST, final_delinquency NULLS LAST) = 1) s ON s.driven_ubl_guid = r.loan_id
+        WHERE r.is_nsf AND NOT coalesce(r.platform_resolved, false)
+        GROUP BY r.loan_id"""),
+    "reversal_reconciliation": _with("""
+        SELECT CAST(date_trunc('month', g.posted_at) AS DATE) AS month,
+               CASE WHEN g.tk_transaction_guid IN (SELECT tk_transaction_id FROM tx WHERE is_nsf AND tk_transaction_id IS NOT NULL)
+                      OR g.correlation_guid IN (SELECT ario_transaction_id FROM tx WHERE is_nsf AND ario_transaction_id IS NOT NULL)
+                    THEN 'reported'
+                    WHEN g.correlation_guid IN (SELECT ario_transaction_id FROM superseded WHERE ario_transaction_id IS NOT NULL)
+                    THEN 'superseded'
+                    WHEN NOT EXISTS (SELECT 1 FROM charges_a a WHERE a.money_transfer_id = g.money_transfer_id
+                                     AND a.created_at > TIMESTAMP '2023-01-01')
+                     AND NOT EXISTS (SELECT 1 FROM charges_b b WHERE b.transaction_guid = g.tk_transaction_guid
+                                     AND b.created_at > TIMESTAMP '2023-01-01')
+                    THEN 'no_charge' ELSE 'unexplained' END AS outcome,
+               count(*) AS leg_count, CAST(sum(g.debit_amount) AS DECIMAL(38,2)) AS leg_amount
+        FROM ledger g
+        WHERE g.transaction_type = 'Reversal' AND g.request_type = 'normal_payments' AND g.debit_amount > 0
+          AND g.posted_at >= TIMESTAMP '2024-01-01'
+        GROUP BY 1, 2"""),
+    "writeoff_curve_first_nsfs": _with("""
+        , cohort AS (
+            SELECT t.posted_year, t.amount,
+                   (SELECT min(greatest(0, CAST(s.dbt_valid_from AS DATE) - t.posted_date)) FROM loan_snapshots s
+                    WHERE s.driven_ubl_guid = t.loan_id AND s.state = 'writtenoff'
+                      AND (s.dbt_valid_to IS NULL OR s.dbt_valid_to > CAST(t.posted_date AS TIMESTAMP))) AS days
+            FROM tx t WHERE t.first_nsf AND t.posted_date < DATE '2025-03-15' - 180)
+        SELECT CAST(d.day AS INT) AS days_since_nsf, posted_year,
+               CAST(coalesce(sum(CASE WHEN days <= d.day THEN amount END), 0) AS DOUBLE) / nullif(CAST(sum(amount) AS DOUBLE), 0) AS amount_writeoff_rate,
+               CAST(count(CASE WHEN days <= d.day THEN 1 END) AS DOUBLE) / count(*) AS count_writeoff_rate
+        FROM cohort CROSS JOIN range(0, 181) d(day) GROUP BY 1, 2"""),
+    "censored_cure_curve": _with("""
+        , seen AS (
+            SELECT posted_year, coalesce(amount, 0) AS amount,
+                   coalesce(platform_resolved AND posted_date + time_to_cure <= DATE '2025-03-15', false) AS cured,
+                   CASE WHEN coalesce(platform_resolved AND posted_date + time_to_cure <= DATE '2025-03-15', false)
+                        THEN greatest(time_to_cure, 0) ELSE DATE '2025-03-15' - posted_date END AS until
+            FROM tx WHERE is_nsf AND posted_date <= DATE '2025-03-15'),
+        risk AS (
+            SELECT posted_year, CAST(d.day AS INT) AS day, count(*) AS n, sum(amount) AS dollars,
+                   count(CASE WHEN cured AND until = d.day THEN 1 END) AS gone,
+                   coalesce(sum(CASE WHEN cured AND until = d.day THEN amount END), 0) AS gone_dollars
+            FROM seen JOIN range(0, 91) d(day) ON until >= d.day GROUP BY 1, 2)
+        SELECT posted_year, day AS days_since_nsf, n AS at_risk_count, gone AS cured_count,
+               1 - product(1 - gone / n) OVER w AS count_cure_share,
+               1 - product(CASE WHEN dollars = 0 THEN 1 ELSE 1 - CAST(gone_dollars AS DOUBLE) / CAST(dollars AS DOUBLE) END) OVER w AS amount_cure_share
+        FROM risk WINDOW w AS (PARTITION BY posted_year ORDER BY day)"""),
+    "repaired_loan_history": """
+        WITH versions AS (
+            SELECT *, row_number() OVER () AS n FROM (SELECT DISTINCT * FROM loan_snapshots)
+            WHERE dbt_valid_to IS NULL OR dbt_valid_from < dbt_valid_to),
+        instants AS (
+            SELECT driven_ubl_guid AS loan, dbt_valid_from AS moment FROM versions
+            UNION SELECT driven_ubl_guid, dbt_valid_to FROM versions WHERE dbt_valid_to IS NOT NULL),
+        steps AS (SELECT loan, moment, lead(moment) OVER (PARTITION BY loan ORDER BY moment) AS upto FROM instants),
+        in_force AS (
+            SELECT s.moment, s.upto, v.* FROM steps s
+            JOIN versions v ON v.driven_ubl_guid = s.loan AND v.dbt_valid_from <= s.moment AND (v.dbt_valid_to IS NULL OR v.dbt_valid_to > s.moment)
+            QUALIFY row_number() OVER (PARTITION BY s.loan, s.moment ORDER BY v.dbt_updated_at DESC NULLS FIRST, v.dbt_valid_from DESC, v.n) = 1),
+        runs AS (
+            SELECT *, CASE WHEN lag(n) OVER w = n AND lag(upto) OVER w = moment THEN 0 ELSE 1 END AS fresh
+            FROM in_force WINDOW w AS (PARTITION BY driven_ubl_guid ORDER BY moment)),
+        spans AS (SELECT *, sum(fresh) OVER (PARTITION BY driven_ubl_guid ORDER BY moment) AS span FROM runs)
+        SELECT driven_ubl_guid, min(moment) AS dbt_valid_from, CASE WHEN bool_or(upto IS NULL) THEN NULL ELSE max(upto) END AS dbt_valid_to,
+               any_value(dbt_updated_at) AS dbt_updated_at, any_value(state) AS state, any_value(overridden_dpd) AS overridden_dpd,
+               any_value(final_delinquency) AS final_delinquency, any_value(account_status) AS account_status,
+               any_value(total_nsfs) AS total_nsfs, any_value(provision_rate) AS provision_rate,
+               any_value(arrears_balance) AS arrears_balance, any_value(outstanding_balance) AS outstanding_balance,
+               any_value(principal_balance) AS principal_balance, any_value(new_cash) AS new_cash,
+               any_value(beacon_score) AS beacon_score, any_value(loan_deposited_at) AS loan_deposited_at
+        FROM spans GROUP BY driven_ubl_guid, span""",
 })

@@ -5,15 +5,20 @@ Each refresh writes a complete new version folder, partitioned by
 small commit log; readers always resolve the latest committed version.  A run
 that fails midway therefore leaves an uncommitted folder that nobody reads,
 and readers never see a partial or empty report.
+
+Data that is no longer needed is removed only where the same table object wrote it.
+Folders of earlier runs are listed instead, for the store's own clean-up.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, row_count BIGINT"
@@ -47,6 +52,15 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def remove_data(spark: SparkSession, folder: str) -> None:
+    """Remove all data files of a folder that the caller has written itself.
+
+    Overwriting it with no rows works on every file system that Spark writes to.
+    """
+    nothing = spark.createDataFrame([], "part INT, value INT")
+    nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part").parquet(folder)
+
+
 class VersionedTable:
     """A table whose every write is a new, atomically committed version."""
 
@@ -55,6 +69,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by
+        self._written: set[str] = set()
 
     @property
     def commits_path(self) -> str:
@@ -75,63 +90,106 @@ class VersionedTable:
             [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows)], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._written.add(version)
         return version
 
-    def latest_version(self) -> str | None:
+    def versions(self) -> list[str]:
+        """The complete versions that have not expired, oldest first."""
         log = read_if_present(self.spark, COMMIT_SCHEMA, self.commits_path)
         if log is None:
-            return None
-        latest = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-        return None if latest is None else latest["version"]
+            return []
+        expired = self._logged("_expired")
+        return [r["version"] for r in log.orderBy("committed_at", "version").collect() if r["version"] not in expired]
+
+    def latest_version(self) -> str | None:
+        return next(reversed(self.versions()), None)
+
+    def published_version(self) -> str | None:
+        """The version that the view was last pointed at."""
+        return next(reversed(self._logged("_published")), None)
+
+    def _logged(self, log: str) -> list[str]:
+        rows = read_if_present(self.spark, "version STRING, at TIMESTAMP_NTZ", f"{self.root}/{log}")
+        return [] if rows is None else [r["version"] for r in rows.orderBy("at", "version").collect()]
+
+    def _log(self, log: str, versions: list[str]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = self.spark.createDataFrame([(v, now) for v in versions], "version STRING, at TIMESTAMP_NTZ")
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{log}")
+
+    def expire(self, keep: int) -> list[str]:
+        """Expire all versions but the latest ``keep`` and the published one, and remove their data.
+
+        Only complete versions count, so a stopped write never pushes one out.  Versions
+        are logged as expired before their data goes, so no reader picks one that is half
+        removed, and a call after a stop finishes the work.  Data of versions that another run
+        wrote stays; their folders are returned.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        current = self.versions()
+        expired = [v for v in current[:-keep] if v != self.published_version()]
+        if expired:
+            self._log("_expired", expired)
+        left = []
+        for version in self._logged("_expired"):
+            if version in self._written:
+                remove_data(self.spark, self.version_path(version))
+                self._written.discard(version)
+            else:
+                left.append(self.version_path(version))
+        rows = [(path, read_if_present(self.spark, self.schema, path)) for path in left]
+        return [path for path, found in rows if found is not None and not found.isEmpty()]
 
     def read(self, version: str | None = None) -> DataFrame:
         """The given or latest committed version, columns in declared order."""
-        version = version or self.latest_version()
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+        kept = self.versions()
+        version = version or next(reversed(kept), None)
+        if version not in kept:
+            raise FileNotFoundError(f"no such version, or an expired one, under {self.root}: {version}")
         names = self.spark.createDataFrame([], self.schema).columns
         # Partition columns come back last; restore the declared order.
         return self.spark.read.schema(self.schema).parquet(self.version_path(version)).select(*names)
 
     def publish(self, view_name: str) -> DataFrame:
         """Point a temporary view at the latest committed version and return it."""
-        self.read().createOrReplaceTempView(view_name)
+        version = self.latest_version()
+        # Logged first: a version that may be read by the view never expires.
+        if version is not None and version != self.published_version():
+            self._log("_published", [version])
+        self.read(version).createOrReplaceTempView(view_name)
         return self.spark.table(view_name)
 
 
-BUCKET = "__bucket"
-KEYED_COMMIT_SCHEMA = (
-    "version STRING, committed_at TIMESTAMP_NTZ, batch_id BIGINT, "
-    "buckets ARRAY<STRUCT<bucket: INT, path: STRING>>"
-)
+BATCH = "__batch"
+KEYED_COMMIT_SCHEMA = "version STRING, committed_at TIMESTAMP_NTZ, batch_id BIGINT, merged STRING, changes ARRAY<STRING>"
 
 
 class KeyedTable:
-    """A table kept current by replacing the rows of changed keys.
-
-    Rows are spread over ``buckets`` hash buckets of their key.  An upsert
-    rewrites only the buckets holding a changed key, in a new version folder,
-    and then appends a commit that maps every bucket to its current folder, so
-    untouched buckets are never rewritten.  Readers follow the latest commit
-    and never see a half-applied change.  Each commit records the batch id that
-    produced it: replaying a batch that already committed is a no-op, and
-    replaying one that failed before its commit overwrites its own folder.
+    """A table kept current by writing only the rows of changed keys.
+
+    An upsert stores its keys and their new rows in a folder of its own and commits it;
+    the rows of other keys are not written again.  Readers get, for each key, the rows of
+    the newest upsert that names it, and never see a half-applied one.  ``merge`` folds all
+    stored changes into one set of rows, so reading stays cheap.
+
+    Each commit records the batch id that produced it: replaying a batch that already
+    committed does nothing, and replaying one that failed before its commit overwrites
+    its own folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: tuple[str, ...], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: tuple[str, ...]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
-        self.buckets = buckets
+        self._names = spark.createDataFrame([], schema).columns
+        self._written: set[str] = set()
 
     @property
     def commits_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
-
     def _latest(self):
         log = self._log()
         return None if log is None else log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
@@ -148,47 +206,69 @@ class KeyedTable:
         return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def read(self) -> DataFrame:
-        names = self.spark.createDataFrame([], self.schema).columns
+        """The newest rows of every key."""
         latest = self._latest()
-        paths = [] if latest is None else [b["path"] for b in latest["buckets"]]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*names)
+        merged = self._stored([latest["merged"]] if latest and latest["merged"] else [], self.schema)
+        if latest is None or not latest["changes"]:
+            return merged
+        keys = self._stored([f"{folder}/keys" for folder in latest["changes"]], self._key_schema())
+        newest = keys.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+        changed = self._stored([f"{folder}/rows" for folder in latest["changes"]], f"{self.schema}, {BATCH} BIGINT")
+        kept = merged.join(newest, self._same(merged, newest), "left_anti")
+        current = changed.join(newest, self._same(changed, newest) & (changed[BATCH] == newest[BATCH]), "left_semi")
+        return kept.unionByName(current.select(*self._names))
+
+    def _stored(self, paths: list[str], schema: str) -> DataFrame:
+        empty = self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*empty.columns) if paths else empty
+
+    def _key_schema(self) -> str:
+        kinds = dict(self.spark.createDataFrame([], self.schema).dtypes)
+        return ", ".join([*[f"{k} {kinds[k]}" for k in self.keys], f"{BATCH} BIGINT"])
+
+    def _same(self, left: DataFrame, right: DataFrame) -> Column:
+        return reduce(and_, [left[k].eqNullSafe(right[k]) for k in self.keys])
 
     def upsert(self, changed_keys: DataFrame, rows: DataFrame, batch_id: int) -> None:
         """Replace all rows whose key is in ``changed_keys`` by the rows of ``rows``
         with those keys (keys compare NULL-safely)."""
         if self.is_committed(batch_id):
             return
-        names = self.spark.createDataFrame([], self.schema).columns
-        keys = changed_keys.select(*self.keys).distinct().withColumn(BUCKET, self._bucket())
-        touched = sorted(r[BUCKET] for r in keys.select(BUCKET).distinct().collect())
+        keys = changed_keys.select(*self.keys).distinct()
+        fresh = rows.join(keys, self._same(rows, keys), "left_semi").select(*self._names)
         latest = self._latest()
-        current = {} if latest is None else {b["bucket"]: b["path"] for b in latest["buckets"]}
-        version = f"b{batch_id:012d}"
-        folder = f"{self.root}/versions/{version}"
-        if touched:
-            old_paths = [current[b] for b in touched if b in current]
-            own = [rows[k].eqNullSafe(keys[k]) for k in self.keys]
-            fresh = rows.join(keys.drop(BUCKET), on=own, how="left_semi").select(*names)
-            fresh = fresh.withColumn(BUCKET, self._bucket())
-            if old_paths:
-                old = self.spark.read.schema(self.schema).parquet(*old_paths).select(*names)
-                kept = old.withColumn(BUCKET, self._bucket())
-                condition = [kept[k].eqNullSafe(keys[k]) for k in self.keys]
-                kept = kept.join(keys.drop(BUCKET), on=condition, how="left_anti")
-                fresh = kept.unionByName(fresh)
-            fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
-            # A batch that leaves no rows writes no file, so the schema can't be inferred.
-            written = self.spark.read.schema(f"{self.schema}, {BUCKET} INT").parquet(folder).select(BUCKET).distinct().collect()
-            written = {r[BUCKET] for r in written}
-            for bucket in touched:
-                current.pop(bucket, None)
-                if bucket in written:
-                    current[bucket] = f"{folder}/{BUCKET}={bucket}"
-        commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), batch_id,
-              [(b, p) for b, p in sorted(current.items())])],
-            KEYED_COMMIT_SCHEMA,
-        )
+        folder = f"{self.root}/changes/b{batch_id:012d}"
+        if latest is None:
+            fresh.write.mode("overwrite").parquet(folder)
+            self._commit(batch_id, folder, [])
+        else:
+            keys.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{folder}/keys")
+            fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{folder}/rows")
+            self._commit(batch_id, latest["merged"], [*latest["changes"], folder])
+
+    def merge(self) -> None:
+        """Fold all changes into one set of rows; what readers get stays the same.
+
+        The old rows stay until ``remove_merged``, so reads that have begun can end.
+        A merge that stops before its commit changes nothing.
+        """
+        latest = self._latest()
+        if latest is None or not latest["changes"]:
+            return
+        folder = f"{self.root}/merged/{new_version()}"
+        self.read().write.parquet(folder)
+        self._commit(latest["batch_id"], folder, [])
+
+    def remove_merged(self) -> None:
+        """Remove the data that this object wrote and that readers no longer need."""
+        latest = self._latest()
+        needed = {latest["merged"], *latest["changes"]} if latest else set()
+        for folder in sorted(self._written - needed):
+            remove_data(self.spark, folder)
+            self._written.discard(folder)
+
+    def _commit(self, batch_id: int, merged: str, changes: list[str]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        commit = self.spark.createDataFrame([(new_version(), now, batch_id, merged, changes)], KEYED_COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._written.update([merged, *changes][-1:])

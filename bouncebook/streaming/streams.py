@@ -270,7 +270,7 @@ def stream_daily_loan_payments(
 
 
 def weekly_totals_table(spark: SparkSession, settings: StreamSettings) -> KeyedTable:
-    return KeyedTable(spark, f"{settings.root}/result", WEEKLY_TOTALS_SCHEMA, ("posted_year", "posted_week"), 8)
+    return KeyedTable(spark, f"{settings.root}/result", WEEKLY_TOTALS_SCHEMA, ("posted_year", "posted_week"))
 
 
 def stream_weekly_ledger_totals(

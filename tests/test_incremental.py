@@ -30,7 +30,7 @@ def _earlier_sources(spark, source_dir, folder):
 def test_incremental_refresh_equals_full_rebuild(spark, scratch, scale):
     source_dir = data_dir(scale)
     earlier = _earlier_sources(spark, source_dir, f"{scratch}/earlier")
-    report = IncrementalReport(spark, f"{scratch}/store", buckets=16)
+    report = IncrementalReport(spark, f"{scratch}/store")
     first = report.refresh(earlier)
     assert not diff([tuple(r) for r in report.read().collect()],
                     duckdb_rows(REFERENCE_SQL["nsf_report_refresh"], earlier)[1])
