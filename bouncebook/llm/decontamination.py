@@ -1,10 +1,10 @@
 """Benchmark text found in a corpus through a positional index of its rare terms.
 
-Every run of `window` words of an item is one phrase. The corpus-wide counts of all benchmark
-terms tell the rarest terms of each phrase, one more than may be missing where it nearly occurs; only
-the postings of those terms are stored, each with its position and the words around it. A posting shifted by the term's offset is a candidate
-start, at which the positions of the phrase's other terms are compared in place, so the long
-posting lists of common words never leave their documents. All steps are built-in Spark functions.
+Every run of `window` words of an item is one phrase. The corpus-wide counts of all benchmark terms tell
+the rarest terms of each phrase, one more than may be missing where it nearly occurs. Each posting of
+those terms, shifted by the term's place in an item, is a candidate. The positions of the other terms
+are intersected with the item's right there, so the long posting lists of common words never leave their documents;
+only the few places that agree are stored, read again and compared. All steps are built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     items with a null id mark words but are not listed.
     """
     phrases = _phrases(items, window)
-    found = phrase_matches(docs, phrases, window).transform(stored)
+    found = phrase_matches(docs, items, phrases, window).transform(stored)
     before = Window.partitionBy("doc_id", "text_key").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")
     spans = found.where("exact").select("doc_id", "text_key", "start", "length").distinct()
@@ -55,49 +55,60 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     return result.select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"), F.coalesce("n_near", F.lit(0)).alias("n_near"))
 
 
-def phrase_matches(docs: DataFrame, phrases: DataFrame, window: int) -> DataFrame:
-    """Places (doc_id, text_key, start, length, phrase, exact) where phrases occur in order or nearly."""
+def phrase_matches(docs: DataFrame, items: DataFrame, phrases: DataFrame, window: int) -> DataFrame:
+    """Places (doc_id, text_key, start, length, phrase, exact) where phrases occur in order or, with a null phrase, nearly.
+
+    A place nearly holds a phrase if four fifths of its distinct words stand within `window` words of
+    where the item has them.
+    """
     terms = phrases.select(F.explode("words").alias("term")).select(F.lower("term").alias("term")).distinct()
-    scans = -(-terms.count() // TERMS_A_SCAN)
-    part = F.pmod(F.xxhash64("term"), F.lit(max(scans, 1)))
+    scans = max(-(-terms.count() // TERMS_A_SCAN), 1)
+    part = F.pmod(F.xxhash64("term"), F.lit(scans))
     in_scan = lambda rows, i: F.broadcast(rows.where(part == i))
-    placed = docs.where("text is not null").select("doc_id", _text_key(), _words("text").alias("words"))
-    placed = placed.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word")).withColumn("term", F.lower("word"))
-    counts = reduce(DataFrame.union, [placed.select("term").join(in_scan(terms, i), "term").groupBy("term").count() for i in range(max(scans, 1))])
-    distinct = F.array_distinct("words")
-    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")))
-    rarest = (
-        phrases.select("phrase", "words", F.explode(distinct).alias("word")).withColumn("term", F.lower("word"))
-        .withColumn("offset", F.array_position("words", F.col("word")).cast("int") - 1)
-        .join(counts, "term", "left")
-        .groupBy("phrase", "words").agg(ranked.alias("ranked"))
-        .select("phrase", "words", F.explode(F.slice("ranked", 1, F.floor(F.size(distinct) / 5).cast("int") + 1)).alias("key"))
-        .where("key.count > 0")
-        .select("phrase", "words", "key.term", "key.offset")
-        .transform(stored)
+    placed = docs.where("text is not null").select("doc_id", _text_key(), F.posexplode(_words("text")).alias("at", "word")).withColumn("term", F.lower("word"))
+    counts = reduce(DataFrame.union, [placed.select("term").join(in_scan(terms, i), "term").groupBy("term").count() for i in range(scans)])
+
+    missing = F.floor(F.size(F.array_distinct("words")) / 5).cast("int")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term")))
+    keys = (
+        phrases.select("phrase", missing.alias("missing"), F.explode(F.array_distinct("words")).alias("word")).withColumn("term", F.lower("word"))
+        .join(counts, "term", "left").groupBy("phrase", "missing").agg(ranked.alias("ranked"))
+        .select(F.explode(F.slice("ranked", 1, F.col("missing") + 1)).alias("key")).where("key.count > 0").select("key.term").distinct().transform(stored)
     )
-    keys = rarest.select("term").distinct()
-    from_word = F.greatest(F.col("at") - window + 1, F.lit(0))
-    postings = reduce(DataFrame.union, [
-        placed.join(in_scan(keys, i), "term").select("term", "doc_id", "text_key", "at", from_word.alias("from"), F.slice("words", from_word + 1, F.col("at") - from_word + window).alias("around"))
-        for i in range(max(scans, 1))
+    texts = items.select(_folded_words("text").alias("item")).where(F.size("item") > 0).distinct()
+    texts = stored(texts.withColumn("length", F.least(F.size("item"), F.lit(window))).withColumn("number", F.monotonically_increasing_id()))
+    distinct = F.transform(F.sequence(F.lit(1), F.size("item") - F.col("length") + 1), lambda i: F.size(F.array_distinct(F.slice("item", i, F.col("length")))))
+    around = lambda words, at: F.slice(words, F.greatest(at - window + 1, F.lit(0)) + 1, at - F.greatest(at - window + 1, F.lit(0)) + window)
+    places = texts.select("number", "item", F.array_min(distinct).alias("distinct"), F.posexplode("item").alias("place", "word"))
+    places = places.select(F.lower("word").alias("term"), "number", "distinct", "place", around(F.col("item"), F.col("place")).alias("there")).join(keys, "term").transform(stored)
+    indexed = docs.where("text is not null").select("doc_id", _text_key(), _folded_words("text").alias("words"))
+    indexed = indexed.select("doc_id", "text_key", "words", F.posexplode("words").alias("at", "word")).withColumn("term", F.lower("word"))
+    agree = F.size(F.array_intersect("here", "there")) * 5 >= F.col("distinct") * 4
+    found = reduce(DataFrame.union, [
+        indexed.join(in_scan(keys, i), "term").select("term", "doc_id", "text_key", "at", around(F.col("words"), F.col("at")).alias("here"))
+        .join(in_scan(places, i), "term").where(agree).select("doc_id", "text_key", "number", "at", (F.col("at") - F.col("place")).alias("shift"))
+        for i in range(scans)
     ]).transform(stored)
-    length, start = F.size("words"), F.col("at") - F.col("offset")
-    there = F.when(start >= 0, F.translate(F.array_join(F.slice("around", F.greatest(start - F.col("from"), F.lit(0)) + 1, length), " "), CAPITALS, CAPITALS.lower()))
-    exact = F.coalesce(there == F.col("phrase"), F.lit(False))
-    close = F.size(F.array_intersect(F.transform("around", lambda w: F.lower(w)), "words")) * 5 >= F.size(distinct) * 4
-    return (
-        postings.join(rarest, "term").withColumn("exact", exact).where(F.col("exact") | close)
-        .select("doc_id", "text_key", start.alias("start"), length.alias("length"), "phrase", "exact").distinct()
-    )
+    wanted = found.select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
+    read = docs.where("text is not null").select("doc_id", _text_key(), "text").join(wanted, same, "left_semi").select("doc_id", "text_key", _folded_words("text").alias("words")).transform(stored)
+    regions = read.join(found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"}), same).join(texts, "number")
+    first, last = F.greatest(F.col("at") - F.col("length") + 1, F.lit(0)), F.least("at", F.size("words") - F.col("length"))
+    starts = regions.where(first <= last).withColumn("start", F.explode(F.sequence(first, last)))
+    since = F.greatest(F.col("start") - F.col("shift") - window, F.lit(0))
+    until = F.greatest(F.col("start") - F.col("shift") + F.col("length") + window, since)
+    here = starts.select("doc_id", "text_key", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("here"), F.slice("item", since + 1, until - since).alias("there"))
+    close = F.size(F.array_intersect("here", "there")) * 5 >= F.size(F.array_distinct("here")) * 4
+    judged = here.select("doc_id", "text_key", "start", "length", F.array_join("here", " ").alias("text"), close.alias("close")).where("close").distinct()
+    exact = F.col("phrase").isNotNull()
+    return judged.join(phrases.select("phrase"), F.col("text") == F.col("phrase"), "left").select("doc_id", "text_key", "start", "length", "phrase", exact.alias("exact"))
 
 
 def _phrases(items: DataFrame, window: int) -> DataFrame:
     """Distinct phrases with their words and the text ids of the items that hold them."""
-    words = F.transform(_words("text"), lambda w: F.translate(w, CAPITALS, CAPITALS.lower()))
     runs = F.when(F.size("all") >= window, F.transform(F.sequence(F.lit(1), F.greatest(F.size("all") - window + 1, F.lit(1))), lambda i: F.slice("all", i, window))).otherwise(F.array("all"))
     return (
-        items.select(F.col("item_id").cast("string").alias("item_id"), words.alias("all")).where(F.size("all") > 0)
+        items.select(F.col("item_id").cast("string").alias("item_id"), _folded_words("text").alias("all")).where(F.size("all") > 0)
         .select("item_id", F.explode(runs).alias("words"))
         .groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
         .select(F.array_join("words", " ").alias("phrase"), "words", "item_ids")
@@ -109,6 +120,11 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SEPARATORS), "")
 
 
+def _folded_words(text: str) -> Column:
+    """The words with A-Z in lower case; other capitals stay."""
+    return F.array_remove(F.split(F.translate(F.coalesce(F.col(text), F.lit("")), CAPITALS, CAPITALS.lower()), SEPARATORS), "")
+
+
 def _text_key() -> Column:
     """Tells apart rows that share a doc_id but not a text."""
     return F.xxhash64("text").alias("text_key")

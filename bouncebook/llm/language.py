@@ -19,6 +19,8 @@ from bouncebook.llm.tables import stored
 from bouncebook.llm.words import mix, sums
 
 TRIGRAMS = 1 << 16
+#: Texts are read in blocks of about this size, so memory stays flat; a longer text is one block.
+BLOCK_BYTES = 512 << 10
 #: Neighbouring trigrams overlap, so their log-likelihoods count this much only, and no more than MOST in all.
 TEMPER, MOST = 0.3, 200.0
 #: Rows of the wider group that count as much as a host's own.
@@ -33,12 +35,13 @@ def identify(rows: DataFrame, samples: DataFrame) -> DataFrame:
     language they name. Returns id, text_key (a hash that tells apart rows sharing an id),
     language, probability (against the other languages and none of them) and n_letters (bytes of letters), with a
     row per input row. A row without letters is judged by the other evidence; without any evidence it gets the
-    corpus's commonest language.
+    corpus's commonest language. Without any samples, language and probability are null.
     """
     named = samples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     names = sorted(r["lang"] for r in named.select("lang").distinct().collect())
     if not names:
-        raise ValueError("samples of at least one language are needed")
+        letters = F.octet_length(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x00-@\[-`{-\x7f]", "")).cast("long")
+        return rows.select("id", F.xxhash64("text").alias("text_key"), F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("probability"), letters.alias("n_letters"))
     counts = named.mapInArrow(_trigram_counts(names), "lang int, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
     table = np.full((TRIGRAMS, len(names)), 0.5)
     table[counts["code"].to_numpy(), counts["lang"].to_numpy()] += counts["n"].to_numpy()
@@ -99,9 +102,9 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray,
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     lo = 0
     while lo < len(texts):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + (4 << 20), "right")) - 1)
+        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + BLOCK_BYTES, "right")) - 1)
         part = _FOLD[data[offsets[lo] : offsets[hi]]]
-        codes = np.zeros(len(part), np.int64)
+        codes = np.zeros(len(part), np.int32)
         if len(part) > 2:
             codes[:-2] = _CODES[0][part[:-2]] ^ _CODES[1][part[1:-1]] ^ _CODES[2][part[2:]]
         bounds = offsets[lo : hi + 1] - offsets[lo]
@@ -110,7 +113,7 @@ def _trigrams(texts: pa.Array) -> Iterator[tuple[range, np.ndarray, np.ndarray,
 
 
 _FOLD = np.array([b | 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], np.uint8)
-_CODES = (mix(np.arange(1, 769, dtype=np.uint64)) & np.uint64(TRIGRAMS - 1)).astype(np.int64).reshape(3, 256)
+_CODES = (mix(np.arange(1, 769, dtype=np.uint64)) & np.uint64(TRIGRAMS - 1)).astype(np.int32).reshape(3, 256)
 
 
 def _trigram_counts(names: list[str]):
@@ -122,7 +125,8 @@ def _trigram_counts(names: list[str]):
             langs = np.array([number.get(x, -1) for x in batch.column("lang").to_pylist()])
             for rows, codes, bounds, _ in _trigrams(batch.column("text")):
                 which = np.repeat(langs[rows.start : rows.stop], np.diff(bounds))
-                found += np.bincount((which * TRIGRAMS + codes)[which >= 0], minlength=found.size).reshape(found.shape)
+                for lang in np.unique(which[which >= 0]):
+                    found[lang] += np.bincount(codes[which == lang], minlength=TRIGRAMS)
         lang, code = np.nonzero(found)
         yield pa.record_batch({"lang": lang.astype(np.int32), "code": code.astype(np.int32), "n": found[lang, code]})
 
