@@ -23,22 +23,23 @@ STATISTICS = ["words", "word_bytes", "distinct", "repeats", "capitals", "digits"
 def score_quality(docs: DataFrame, labels: DataFrame, to_pool: float = 0.2, to_sphere: float = 0.02) -> DataFrame:
     """Probability that each text is of good quality.
 
-    docs needs doc_id and text, labels (doc_id, label) with labels 0 and 1, both present. Each
+    docs needs doc_id and text, labels (doc_id, label) with labels 0 and 1. Each
     class covariance is shrunk by `to_pool` to the pooled one, then by `to_sphere` to its mean
     variance. Returns a row per row of docs: doc_id and score. Null and empty texts are scored by
-    their statistics, all zero; with repeated doc_ids each row is scored by its own text.
+    their statistics, all zero; with repeated doc_ids each row is scored by its own text. Without
+    labels of both classes nothing can be learned, and every text scores 0.5.
     """
     found = stored(docs.select("doc_id", "text").mapInArrow(_statistics, "doc_id long, " + ", ".join(f"{s} double" for s in STATISTICS)))
     model = _fit(found.join(labels, "doc_id"), to_pool, to_sphere)
-    return found.mapInArrow(_scores(*model), "doc_id long, score double")
+    return found.mapInArrow(_scores(*model), "doc_id long, score double") if model else found.select("doc_id", F.lit(0.5).alias("score"))
 
 
-def _fit(rows: DataFrame, to_pool: float, to_sphere: float) -> tuple:
+def _fit(rows: DataFrame, to_pool: float, to_sphere: float) -> tuple | None:
     """For each class: log prior less half the log determinant, mean, inverse Cholesky factor."""
     pairs = list(combinations_with_replacement(STATISTICS, 2))
     totals = rows.groupBy("label").agg(F.count("*").alias("n"), *(F.sum(s).alias(s) for s in STATISTICS), *(F.sum(F.col(a) * F.col(b)).alias(f"{a}*{b}") for a, b in pairs)).orderBy("label").collect()
     if [r["label"] for r in totals] != [0, 1]:
-        raise ValueError("labels of both classes are needed")
+        return None
     means, spreads = [], []
     for r in totals:
         mean, square = np.array([r[s] for s in STATISTICS]) / r["n"], np.zeros((len(STATISTICS),) * 2)
