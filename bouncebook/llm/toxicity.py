@@ -113,19 +113,23 @@ def _machine(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
     step = lambda rows, n: rows[:: -(-len(rows) // n)]
     landmarks = np.concatenate([step(bad, LANDMARKS // 2), step(good, LANDMARKS // 2)])
     columns, at = np.unique(landmarks, return_inverse=True)
-    marks = np.zeros((len(landmarks), len(columns)))
+    marks = np.zeros((len(landmarks), len(columns)), np.float32)
     np.add.at(marks, (np.arange(len(landmarks))[:, None], at.reshape(landmarks.shape)), _AMOUNTS)
     marks[:, columns % AT_WORD == 0] = 0  # places without a subsequence
-    values, vectors = np.linalg.eigh(marks @ marks.T)
-    keep = values > 1e-6 * values[-1]
-    project = np.concatenate([marks.T @ (vectors[:, keep] / np.sqrt(values[keep])), np.zeros((1, keep.sum()))])
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    keep = values > 1e-5 * values[-1]
+    project = np.zeros((len(columns) + 1, keep.sum()), np.float32)
+    np.matmul(marks.T, (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32), out=project[:-1])
+    del marks
 
     def features(rows: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(columns, rows), len(columns) - 1)
-        place = np.where(columns[place] == rows, place, len(columns))
-        found = np.zeros((len(rows), project.shape[1]))
-        for j, amount in enumerate(_AMOUNTS):
-            found += amount * project[place[:, j]]
+        found = np.zeros((len(rows), project.shape[1]), np.float32)
+        for i in range(0, len(rows), 1000):
+            some = rows[i : i + 1000]
+            place = np.minimum(np.searchsorted(columns, some), len(columns) - 1)
+            place = np.where(columns[place] == some, place, len(columns))
+            for j, amount in enumerate(_AMOUNTS.astype(np.float32)):
+                found[i : i + 1000] += amount * project[place[:, j]]
         return found
 
     w, offset = _hinge(features(bad), features(good))
@@ -137,18 +141,23 @@ def _machine(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
 
 def _hinge(bad: np.ndarray, good: np.ndarray, decay: float = 1e-3) -> tuple[np.ndarray, float]:
     """Linear machine of least squared hinge loss, both classes weighing the same, by Newton steps."""
-    x = np.column_stack([np.concatenate([bad, good]), np.ones(len(bad) + len(good))])
-    y = np.repeat([1.0, -1.0], [len(bad), len(good)])
-    cost = np.where(y > 0, 0.5 / len(bad), 0.5 / len(good))
-    penalty = decay * np.eye(x.shape[1])
+    classes = [(bad, 1.0), (good, -1.0)]
+    penalty = decay * np.eye(bad.shape[1] + 1)
     penalty[-1, -1] = 1e-9
-    w, inside = np.zeros(x.shape[1]), np.ones(len(y), bool)
+    w, before = np.zeros(len(penalty)), None
     for _ in range(30):
-        near = x[inside] * cost[inside, None]
-        w = np.linalg.solve(near.T @ x[inside] + penalty, near.T @ y[inside])
-        before, inside = inside, y * (x @ w) < 1
-        if (before == inside).all():
+        square, target, inside = penalty.copy(), np.zeros(len(w)), []
+        for rows, y in classes:
+            for i in range(0, len(rows), 1000):
+                x = np.pad(rows[i : i + 1000].astype(np.float64), ((0, 0), (0, 1)), constant_values=1)
+                inside.append(y * (x @ w) < 1)
+                x = x[inside[-1]]
+                square += x.T @ x * (0.5 / len(rows))
+                target += x.sum(0) * (y * 0.5 / len(rows))
+        inside = np.concatenate(inside)
+        if before is not None and (before == inside).all():
             break
+        w, before = np.linalg.solve(square, target), inside
     return w[:-1], float(w[-1])
 
 
