@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from bouncebook.config import ReportConfig
 from bouncebook.functions.calendar import date_literal
 from bouncebook.plans import attributes as attr
-from bouncebook.plans import cures, episodes, nsf_events as events, payment_plans as plans, quality, rates
+from bouncebook.plans import bounced_loans, cures, episodes, nsf_events as events, payment_plans as plans, quality, rates, streaks
 from bouncebook.plans.report import ReportPipeline
 from bouncebook.plans.transactions import daily_loan_payments as _daily_loan_payments
+from bouncebook.sources.store import VersionedTable
 from bouncebook.sources.tables import load_sources
 
 AS_OF = dt.date(2025, 3, 15)
@@ -381,6 +382,12 @@ def plan_outcome_cures(spark: SparkSession, source_dir: str) -> DataFrame:
     return plans.plan_outcome_cures(p.staged_transactions, p.plan_matches, AS_OF)
 
 
+def stable_plan_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attribution of payment plans in which a plan that loses a bounce is offered to its next one."""
+    p = pipeline(spark, source_dir)
+    return plans.stable_plan_matches(p.staged_transactions, p.sources.payment_plans, p.plan_matches, CONFIG)
+
+
 def plan_category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attributed bounces by cohort year and plan category."""
     return plans.plan_category_mix(pipeline(spark, source_dir).nsf_payment_plans)
@@ -474,6 +481,20 @@ def censored_cure_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return cures.censored_cure_curve(pipeline(spark, source_dir).unflagged_transactions, F.col("is_nsf"), 90, AS_OF)
 
 
+def payment_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of paid or bounced days per loan."""
+    return streaks.payment_streaks(pipeline(spark, source_dir).unflagged_transactions)
+
+
+def bounced_loans_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct bounced loans per credit band for every run of months, from stored daily summaries."""
+    p = pipeline(spark, source_dir)
+    rows = p.enrich(p.unflagged_transactions.where("is_nsf"), loans=False, portfolio=False)
+    store = VersionedTable(spark, _job_root(spark, "bounced_loans_any_period"), bounced_loans.SUMMARY_SCHEMA)
+    version = store.write(bounced_loans.daily_summaries(rows))
+    return bounced_loans.bounced_loans_any_period(store.read(version))
+
+
 # ---------------------------------------------------------------- streaming
 
 def _stream_settings(spark: SparkSession, job: str, source_dir: str):

@@ -12,6 +12,7 @@ from bouncebook.config import ReportConfig
 from bouncebook.functions.arith import count_if, ratio, sum_if
 from bouncebook.functions.calendar import as_of_date, midnight
 from bouncebook.operators.curves import curve_from_histogram, offset_histogram
+from bouncebook.operators.matching import stable_matching
 from bouncebook.operators.top1 import top1
 from bouncebook.plans.rates import selected
 
@@ -135,6 +136,25 @@ def plan_matches(report: DataFrame, payment_plans: DataFrame, cfg: ReportConfig)
     return per_bounce.withColumn("plan_category", plan_category(F.col("plan_type"))).select(*MATCH_COLUMNS)
 
 
+def stable_plan_matches(report: DataFrame, payment_plans: DataFrame, matches: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """One-to-one attribution in which a plan that loses its first choice is offered to its next one.
+
+    Plans prefer the latest bounce, bounces the earliest plan (then the smallest id). No allowed
+    pair is left in which both would rather have each other. ``reassigned`` marks the pairs that
+    ``matches``, the attribution without second choices, doesn't have.
+    """
+    bounces = first_nsfs(report).where(F.col("transaction_id").isNotNull())
+    pairs = top1(
+        candidate_pairs(bounces, normalized_plans(payment_plans), cfg), ["transaction_id", "pp_guid"],
+        [F.col("posted_date").desc(), F.col("plan_start").asc(), F.col("loan_id").asc()],
+    ).select("transaction_id", "pp_guid", "loan_id", "posted_date", "plan_start", "time_to_payment_plan").checkpoint()
+    chosen = stable_matching(pairs, "pp_guid", "transaction_id", [-F.unix_date("posted_date")], [F.col("plan_start")])
+    first = matches.select("transaction_id", "pp_guid", F.lit(False).alias("reassigned"))
+    return pairs.join(chosen, ["transaction_id", "pp_guid"]).join(first, ["transaction_id", "pp_guid"], "left").select(
+        *pairs.columns, F.coalesce("reassigned", F.lit(True)).alias("reassigned")
+    )
+
+
 def nsf_payment_plans(report: DataFrame, matches: DataFrame) -> DataFrame:
     """Every episode-opening bounce, with its attributed plan or empty plan columns."""
     matched = matches.select(*MATCH_COLUMNS, F.lit(True).alias("has_pp"))

@@ -518,6 +518,17 @@ REFERENCE_SQL: dict[str, str] = {
         WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.pp_guid = p.pp_guid)
         QUALIFY row_number() OVER (PARTITION BY p.pp_guid ORDER BY p.plan_type NULLS LAST,
                                                                     p.loan_guid NULLS LAST) = 1"""),
+    "payment_streaks": _with("""
+        SELECT loan_id, min(posted_date) AS start_date, max(posted_date) AS end_date,
+               CASE WHEN bounced THEN 'bounced' ELSE 'paid' END AS outcome, CAST(count(*) AS BIGINT) AS day_count,
+               CAST(sum(amount) AS DECIMAL(38,2)) AS amount, max(posted_date) = max(last_day) AS is_current
+        FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY posted_date)
+                        - row_number() OVER (PARTITION BY loan_id, bounced ORDER BY posted_date) AS island,
+                     max(posted_date) OVER (PARTITION BY loan_id) AS last_day
+              FROM (SELECT loan_id, posted_date, bool_or(is_nsf) AS bounced,
+                           coalesce(CASE WHEN bool_or(is_nsf) THEN sum(amount) FILTER (WHERE is_nsf) ELSE sum(amount) END, 0) AS amount
+                    FROM tx WHERE loan_id IS NOT NULL GROUP BY loan_id, posted_date))
+        GROUP BY loan_id, bounced, island"""),
     "loan_nsf_episode_summary": _with("""
         SELECT loan_id, CAST(count(*) AS BIGINT) AS nsf_count,
                CAST(count(CASE WHEN first_nsf THEN 1 END) AS BIGINT) AS episode_count,
