@@ -481,6 +481,25 @@ def censored_cure_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return cures.censored_cure_curve(pipeline(spark, source_dir).unflagged_transactions, F.col("is_nsf"), 90, AS_OF)
 
 
+def delinquency_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans that move between delinquency bands within a month, for each month of the reporting period."""
+    from bouncebook.plans.roll_rates import delinquency_roll_rates as roll_rates
+
+    return roll_rates(load_sources(spark, source_dir).loan_snapshots, CONFIG.report_start, dt.date(2025, 2, 1), CONFIG)
+
+
+RESTATED_SINCE = dt.date(2025, 2, 15)
+
+
+def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly figures as published a month before the observation day, beside the same figures now."""
+    from bouncebook.plans.restatements import EarlierReport, restatements
+
+    now = pipeline(spark, source_dir)
+    then = EarlierReport(now.sources, RESTATED_SINCE, CONFIG, materialize=now.materialize)
+    return restatements(then.transactions, now.transactions)
+
+
 def payment_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs of paid or bounced days per loan."""
     return streaks.payment_streaks(pipeline(spark, source_dir).unflagged_transactions)
@@ -524,6 +543,15 @@ def streaming_platform_b_nsfs(spark: SparkSession, source_dir: str) -> DataFrame
                                   _stream_settings(spark, "streaming_platform_b_nsfs", source_dir), CONFIG)
 
 
+def streaming_flagged_nsfs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Episode flags of bounces kept current from the charge, detail, ledger and snapshot streams."""
+    from bouncebook.streaming.episode_flags import stream_flagged_nsfs
+
+    s = load_sources(spark, source_dir)
+    paths = {name: s.path(name) for name in ("charges_a", "charges_b", "charge_details_b", "ledger", "loan_snapshots")}
+    return stream_flagged_nsfs(spark, paths, _stream_settings(spark, "streaming_flagged_nsfs", source_dir), CONFIG)
+
+
 def streaming_daily_loan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loan and day payment totals kept current from the ledger stream."""
     from bouncebook.streaming.streams import stream_daily_loan_payments

@@ -299,6 +299,26 @@ def _with(final_select: str) -> str:
     return f"WITH {ctes}\n{final_select}"
 
 
+def _restated_weeks(earlier: bool = False) -> str:
+    """Weekly figures of the report now, or as it stood at the start of 2025-02-15."""
+    weeks = _with("""
+        SELECT posted_year, posted_week, coalesce(sum(amount) FILTER (pymt_type = 'Payment'), 0) AS payment_amount,
+               coalesce(sum(amount) FILTER (is_nsf), 0) AS nsf_amount,
+               coalesce(sum(amount) FILTER (first_nsf), 0) AS first_nsf_amount, count(*) FILTER (resolved) AS cured_count
+        FROM tx GROUP BY posted_year, posted_week""")
+    if not earlier:
+        return weeks
+    moment = "TIMESTAMP '2025-02-15 00:00:00'"
+    known = ", ".join(
+        f"{table} AS (SELECT * FROM main.{table} WHERE {column} < {moment})"
+        for table, column in {"ledger": "posted_at", "charges_a": "created_at", "charges_b": "created_at"}.items()
+    )
+    still_open = f"""SELECT * REPLACE (CASE WHEN resolved_date >= {moment} THEN false ELSE platform_resolved END AS platform_resolved,
+                                  CASE WHEN resolved_date < {moment} THEN resolved_date END AS resolved_date) FROM"""
+    union = STAGES["nsf_events"]
+    return weeks.replace("WITH ", f"WITH {known}, ", 1).replace(union, f"{still_open} ({union})", 1)
+
+
 def _weekly_amount(selector: str) -> str:
     return _with(f"""
         SELECT posted_year, posted_week,
@@ -755,4 +775,37 @@ REFERENCE_SQL.update({
                any_value(principal_balance) AS principal_balance, any_value(new_cash) AS new_cash,
                any_value(beacon_score) AS beacon_score, any_value(loan_deposited_at) AS loan_deposited_at
         FROM spans GROUP BY driven_ubl_guid, span""",
+    "streaming_flagged_nsfs": REFERENCE_SQL["flagged_nsfs"],
+    "delinquency_roll_rates": """
+        WITH days AS (
+            SELECT CAST(range AS DATE) AS month_start FROM range(DATE '2024-01-01', DATE '2025-03-02', INTERVAL 1 MONTH)),
+        in_force AS (
+            SELECT d.month_start, s.* FROM days d
+            JOIN loan_snapshots s ON s.dbt_valid_from <= CAST(d.month_start AS TIMESTAMP)
+             AND (s.dbt_valid_to IS NULL OR CAST(d.month_start AS TIMESTAMP) <= s.dbt_valid_to)
+            QUALIFY row_number() OVER (
+                PARTITION BY d.month_start, s.driven_ubl_guid
+                ORDER BY s.dbt_updated_at DESC NULLS FIRST, s.dbt_valid_from DESC NULLS LAST,
+                         s.dbt_valid_to DESC NULLS FIRST, s.state NULLS LAST, s.final_delinquency NULLS LAST) = 1),
+        banded AS (
+            SELECT month_start, driven_ubl_guid, outstanding_balance, coalesce(overridden_dpd, final_delinquency) AS dpd,
+                   CASE WHEN state IN ('writtenoff', 'readyforsettlement', 'readyforwriteoff', 'settled', 'suspended') THEN state
+                        WHEN dpd <= 2 THEN 'current' WHEN dpd <= 30 THEN '3-30' WHEN dpd <= 60 THEN '31-60'
+                        WHEN dpd <= 90 THEN '61-90' WHEN dpd > 90 THEN 'over 90' ELSE 'unknown' END AS band
+            FROM in_force)
+        SELECT a.month_start, a.band AS from_band, coalesce(b.band, 'gone') AS to_band, count(*) AS loan_count,
+               CAST(coalesce(sum(a.outstanding_balance), 0) AS DECIMAL(38,2)) AS balance,
+               count(*) / sum(count(*)) OVER (PARTITION BY a.month_start, a.band) AS loan_share
+        FROM banded a
+        LEFT JOIN banded b ON b.driven_ubl_guid = a.driven_ubl_guid AND b.month_start = a.month_start + INTERVAL 1 MONTH
+        WHERE a.month_start <= DATE '2025-02-01'
+        GROUP BY 1, 2, 3""",
+    "report_restatements": f"""
+        WITH now_weeks AS ({_restated_weeks()}), then_weeks AS ({_restated_weeks(earlier=True)})
+        SELECT posted_year, posted_week, t.payment_amount AS payment_amount_then,
+               coalesce(n.payment_amount, 0) AS payment_amount_now, t.nsf_amount AS nsf_amount_then,
+               coalesce(n.nsf_amount, 0) AS nsf_amount_now, t.first_nsf_amount AS first_nsf_amount_then,
+               coalesce(n.first_nsf_amount, 0) AS first_nsf_amount_now, t.cured_count AS cured_count_then,
+               coalesce(n.cured_count, 0) AS cured_count_now
+        FROM then_weeks t LEFT JOIN now_weeks n USING (posted_year, posted_week)""",
 })

@@ -103,7 +103,7 @@ def _key_bucket(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(ARRIVAL_BUCKETS)).cast("int")
 
 
-def _append_arrived(rows: DataFrame, name: str, key: str, batch_id: int, settings: StreamSettings) -> None:
+def append_arrived(rows: DataFrame, name: str, key: str, batch_id: int, settings: StreamSettings) -> None:
     """Store a batch's rows of one source, bucketed by ``key`` so later lookups of a
     few keys read only their buckets.  A replayed batch overwrites its own folder."""
     rows.withColumn("__bucket", _key_bucket(key)).write.mode("overwrite").partitionBy("__bucket").parquet(
@@ -111,10 +111,14 @@ def _append_arrived(rows: DataFrame, name: str, key: str, batch_id: int, setting
     )
 
 
-def _arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: DataFrame,
-                 settings: StreamSettings) -> DataFrame:
-    """All arrived rows of one source whose ``key`` is among ``keys`` (one column)."""
-    wanted = keys.select(F.col(keys.columns[0]).alias("__key")).where(F.col("__key").isNotNull()).distinct()
+def arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: DataFrame,
+                settings: StreamSettings, nulls: bool = False) -> DataFrame:
+    """All arrived rows of one source whose ``key`` is among ``keys`` (one column).
+
+    A NULL key finds nothing, or with ``nulls`` the rows without a key."""
+    wanted = keys.select(F.col(keys.columns[0]).alias("__key")).distinct()
+    if not nulls:
+        wanted = wanted.where(F.col("__key").isNotNull())
     buckets = sorted(r[0] for r in wanted.select(_key_bucket("__key")).distinct().collect())
     columns = spark.createDataFrame([], schema).columns
     if not buckets:
@@ -124,10 +128,10 @@ def _arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: Da
     if found is None:
         return spark.createDataFrame([], schema)
     found = found.select(*columns)
-    return found.join(wanted, found[key] == wanted["__key"], "left_semi")
+    return found.join(wanted, found[key].eqNullSafe(wanted["__key"]), "left_semi")
 
 
-def _foreach_batch(spark: SparkSession, streams: dict[str, DataFrame], settings: StreamSettings,
+def foreach_batch(spark: SparkSession, streams: dict[str, DataFrame], settings: StreamSettings,
                    handle: Callable[[DataFrame, int], None]) -> None:
     union = _tagged_union(streams)
     _run(union.writeStream.foreachBatch(lambda batch, batch_id: handle(batch.persist(), batch_id)), settings)
@@ -160,16 +164,16 @@ def stream_platform_a_nsfs(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new_charges = batch.where(F.col("__source") == "charges_a").select("charges_a.*")
         new_legs = batch.where(F.col("__source") == "ledger").select("ledger.*")
-        _append_arrived(new_charges, "charges_a", "money_transfer_id", batch_id, settings)
-        _append_arrived(new_legs, "ledger", "money_transfer_id", batch_id, settings)
+        append_arrived(new_charges, "charges_a", "money_transfer_id", batch_id, settings)
+        append_arrived(new_legs, "ledger", "money_transfer_id", batch_id, settings)
         # Legs indexed by platform A id, to find every transfer that shares an id.
-        _append_arrived(new_legs.select("money_transfer_id", "correlation_guid"), "leg_ids", "correlation_guid",
+        append_arrived(new_legs.select("money_transfer_id", "correlation_guid"), "leg_ids", "correlation_guid",
                         batch_id, settings)
         transfers = new_charges.select("money_transfer_id").unionByName(new_legs.select("money_transfer_id"))
-        touched_legs = _arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", transfers,
+        touched_legs = arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", transfers,
                                     settings)
         ids = touched_legs.select(F.col("correlation_guid").alias("ario_transaction_id")).distinct().persist()
-        id_legs = _arrived_for(spark, "leg_ids", leg_ids, "correlation_guid", ids, settings)
+        id_legs = arrived_for(spark, "leg_ids", leg_ids, "correlation_guid", ids, settings)
         if ids.where(F.col("ario_transaction_id").isNull()).limit(1).count():
             # All legs without an id form one group: include every such leg.
             id_legs = id_legs.unionByName(
@@ -178,16 +182,16 @@ def stream_platform_a_nsfs(
             )
         id_transfers = id_legs.select("money_transfer_id").distinct()
         rows = events.platform_a_nsfs(
-            _arrived_for(spark, "charges_a", SOURCE_SCHEMAS["charges_a"], "money_transfer_id", id_transfers,
+            arrived_for(spark, "charges_a", SOURCE_SCHEMAS["charges_a"], "money_transfer_id", id_transfers,
                          settings),
-            _arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", id_transfers, settings),
+            arrived_for(spark, "ledger", SOURCE_SCHEMAS["ledger"], "money_transfer_id", id_transfers, settings),
             cfg,
         )
         table.upsert(ids, rows, batch_id)
         ids.unpersist()
         batch.unpersist()
 
-    _foreach_batch(spark, streams, settings, handle)
+    foreach_batch(spark, streams, settings, handle)
     return table.read()
 
 
@@ -220,7 +224,7 @@ def stream_platform_b_nsfs(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = {name: batch.where(F.col("__source") == name).select(f"{name}.*") for name in streams}
         for name, key in keys.items():
-            _append_arrived(new[name], name, key, batch_id, settings)
+            append_arrived(new[name], name, key, batch_id, settings)
         guids = (
             new["charges_b"].select("transaction_guid")
             .unionByName(new["charge_details_b"].select(F.col("nsf_transaction_guid").alias("transaction_guid")))
@@ -229,14 +233,14 @@ def stream_platform_b_nsfs(
             .distinct()
             .persist()
         )
-        arrived = {name: _arrived_for(spark, name, SOURCE_SCHEMAS[name], key, guids, settings)
+        arrived = {name: arrived_for(spark, name, SOURCE_SCHEMAS[name], key, guids, settings)
                    for name, key in keys.items()}
         rows = events.platform_b_nsfs(arrived["charges_b"], arrived["charge_details_b"], arrived["ledger"], cfg)
         table.upsert(guids.select(F.col("transaction_guid").alias("tk_transaction_id")), rows, batch_id)
         guids.unpersist()
         batch.unpersist()
 
-    _foreach_batch(spark, streams, settings, handle)
+    foreach_batch(spark, streams, settings, handle)
     return table.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bouncebook import jobs
 from bouncebook.plans.reference_sql import REFERENCE_SQL
-from bouncebook.streaming import streams
+from bouncebook.streaming import episode_flags, streams
 from compare import data_dir, diff, duckdb_rows
 
 PARTS = 4
@@ -57,6 +57,29 @@ def test_platform_streams_equal_batch_jobs(spark, scratch, scale):
     assert not diff([tuple(r) for r in result_b.collect()], expected_b)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("late", ["loan_snapshots", "charge_details_b", "ledger"])
+def test_flag_stream_equals_batch_job_in_any_order(spark, scratch, scale, late):
+    """One source is split over a restart, another arrives as a whole only after it."""
+    source_dir = data_dir(scale)
+    names = ["charges_a", "charges_b", "charge_details_b", "ledger", "loan_snapshots"]
+    live = {name: f"{scratch}/live/{name}" for name in names}
+    split = _split(spark, scratch, "charges_b", source_dir, "created_at")
+    for name in names:
+        spark.read.parquet(f"{source_dir}/{name}.parquet").limit(0).write.parquet(live[name])
+        if name not in ("charges_b", late):
+            _feed(spark, [f"{source_dir}/{name}.parquet"], live[name])
+    _feed(spark, split[:2], live["charges_b"])
+    settings = streams.StreamSettings(f"{scratch}/flags")
+    early = episode_flags.stream_flagged_nsfs(spark, live, settings).collect()
+    _feed(spark, split[2:], live["charges_b"])
+    _feed(spark, [f"{source_dir}/{late}.parquet"], live[late])
+    result = episode_flags.stream_flagged_nsfs(spark, live, settings).collect()
+    expected = duckdb_rows(REFERENCE_SQL["flagged_nsfs"], source_dir)[1]
+    assert diff([tuple(r) for r in early], expected)
+    assert not diff([tuple(r) for r in result], expected)
+
+
 @pytest.mark.parametrize("first", ["ledger", "charges"])
 def test_platform_streams_start_with_any_source(spark, scratch, first):
     source_dir = data_dir("sf0.001")
