@@ -105,10 +105,12 @@ def _key_bucket(key: str) -> F.Column:
 
 def append_arrived(rows: DataFrame, name: str, key: str, batch_id: int, settings: StreamSettings) -> None:
     """Store a batch's rows of one source, bucketed by ``key`` so later lookups of a
-    few keys read only their buckets.  A replayed batch overwrites its own folder."""
-    rows.withColumn("__bucket", _key_bucket(key)).write.mode("overwrite").partitionBy("__bucket").parquet(
-        f"{settings.arrived(name)}/batch={batch_id}"
-    )
+    few keys read only their buckets.  A replayed batch overwrites its own folder.
+
+    Rows are brought together by bucket first, or every task would write a small file for each;
+    Spark splits a bucket that grows too large for one task."""
+    bucketed = rows.withColumn("__bucket", _key_bucket(key)).hint("rebalance", F.col("__bucket"))
+    bucketed.write.mode("overwrite").partitionBy("__bucket").parquet(f"{settings.arrived(name)}/batch={batch_id}")
 
 
 def arrived_for(spark: SparkSession, name: str, schema: str, key: str, keys: DataFrame,
