@@ -88,9 +88,10 @@ def _beside_leaders(texts: DataFrame, active: DataFrame, percent: int) -> DataFr
 def _across(sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents of different components, looked for where each shares enough at all.
 
-    Two documents of which one is not similar to their common leader can only be similar if they
-    share a shingle that the leader lacks, unless one of them is smaller than the leader. So the
-    many altered copies of one text meet in the nodes of their alterations, not in all others.
+    Shingles are ordered from rare to common, so passages that many unlike documents hold come last
+    and bring none of them together. What two documents with a common leader share beyond the
+    leader's own shingles is bounded too, so the many altered copies of one text meet in the nodes of
+    their alterations, not in all others.
     """
     several = {"condition": "low < high", "low": F.min("component"), "high": F.max("component")}
     n, share = F.col("n"), _share(F.col("n"), percent)
@@ -99,26 +100,36 @@ def _across(sets: DataFrame, percent: int) -> DataFrame:
     few = shared(sets, F.slice("shingles", F.lit(1), (n - share + F.floor((n + 7) / 8)).cast("int")))
     few = sets.select("doc_id", "n").join(broadcast_if_small(few.transform(stored)), "doc_id").where(F.col("shared") >= _meetings(share)).select("doc_id").distinct()
     sets = sets.join(broadcast_if_small(few.transform(stored)), "doc_id")
+    own = F.transform("altered", lambda node: F.struct(node.alias("node"), F.lit(True).alias("own")))
+    of_leader = F.transform(F.array_except("shingles", "altered"), lambda node: F.struct(node.alias("node"), F.lit(False).alias("own")))
+    nodes = sets.select("doc_id", "component", "n", "leader", (n - F.size("altered")).alias("common"), F.inline(F.concat(own, of_leader)))
+    of_doc = Window.partitionBy("doc_id")
+    later = of_doc.orderBy(F.desc("held"), F.desc("node")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A partner of size m needs percent * (n + m) <= (100 + percent) * shared.
     able = (
-        sets.join(broadcast_if_small(shared(sets, "shingles").transform(stored)), "doc_id")
+        _with_nodes(nodes, "low < high", held=F.count("*"), **{k: several[k] for k in ("low", "high")}).drop("low", "high")
+        .withColumns({"shared": F.count("*").over(of_doc), "left": F.count("*").over(later), "own_left": F.count_if("own").over(later)})
         .withColumn("reach", F.floor((100 + percent) * F.col("shared") / percent) - n)
-        .where(F.col("reach") >= share)
-        .select("doc_id", "component", "n", "reach", "leader", "n_leader", "counts", "shingles", "altered", F.slice("shingles", F.lit(1), (n - share + 1).cast("int")).alias("first"))
-        .transform(stored)
+        .where((F.col("reach") >= share) & ((F.col("left") >= share) | F.col("own") & (F.col("own_left") >= share - F.col("common"))))
+        .drop("held", "shared").transform(stored)
     )
-    fitting = "doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach"
+    # From the rarest shingle that two sets share, each must have enough left to reach the similarity;
+    # and with a common leader, enough that the leader lacks.
+    need = F.ceil(percent * (n + F.col("n_b")) / F.lit(100 + percent))
+    beyond = need - F.least("common", "common_b")
+    by_leader = (F.col("leader") == F.col("leader_b")) & (beyond > 0)
+    fitting = F.expr("doc_id < doc_id_b and component <> component_b and n <= reach_b and n_b <= reach")
     pairs = (
-        _meeting(able, "first", several).where(f"{fitting} and (leader <> leader_b or least(n, n_b) < n_leader)")
-        .union(_meeting(able, "altered", several).where(f"{fitting} and leader = leader_b"))
-        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+        _meeting(able.where(F.col("left") >= share), several).where(fitting & ~by_leader & (F.least("left", "left_b") >= need))
+        .union(_meeting(able.where("own").where(F.col("own_left") >= share - F.col("common")), several).where(fitting & by_leader & (F.least("own_left", "own_left_b") >= beyond)))
+        .select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct().transform(stored)
     )
-    return _verified(pairs, able, percent)
+    met = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().transform(stored)
+    return _verified(pairs, sets.join(broadcast_if_small(met), "doc_id", "left_semi"), percent)
 
 
-def _meeting(able: DataFrame, nodes: str, several: dict) -> DataFrame:
+def _meeting(rows: DataFrame, several: dict) -> DataFrame:
     """Both documents of each meeting in a node, the second with _b behind its column names."""
-    rows = able.select("doc_id", "component", "n", "reach", "leader", "n_leader", F.explode(nodes).alias("node"))
     near = _with_nodes(rows, "least <= reach", least=F.min("n")).drop("least")
     a = _with_nodes(near, **several).drop("low", "high")
     return a.join(a.select("node", *(F.col(c).alias(f"{c}_b") for c in a.columns if c != "node")), "node")
