@@ -1,10 +1,12 @@
 """Shards are exact, whole and uniformly random."""
 
 from math import comb
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
+from bouncebook.llm import queries, sharding
 from bouncebook.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
 
 
@@ -44,3 +46,14 @@ def test_rows_of_one_partition_reach_every_shard_alike(spark):
     table = spark.range(4000).repartitionByRange(2, "id")
     found = shuffle_into_shards(table, 4).groupBy("shard").agg(F.sum((F.col("id") < 2000).cast("int")).alias("low"), F.corr("slot", "id").alias("order")).collect()
     assert all(400 < r["low"] < 600 and abs(r["order"]) < 0.15 for r in found)
+
+
+def test_whole_documents_are_dealt(spark, tmp_path, monkeypatch):
+    """The texts go to the shards with their ids, and sizes and checksums are those of what arrived."""
+    texts = {1: "a", 2: "\u00e9t\u00e9", 3: None, 4: "", 5: "a"}
+    spark.createDataFrame([(k, t, "en") for k, t in texts.items()], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    dealt = []
+    monkeypatch.setattr(sharding, "shuffle_into_shards", lambda rows, shards: dealt.append(rows.columns) or shuffle_into_shards(rows, shards))
+    found = queries.document_shards(spark, str(tmp_path)).collect()
+    assert dealt == [["doc_id", "text", "lang"]]
+    assert {r["doc_id"]: (r["size"], r["text_crc32"]) for r in found} == {k: (len((t or "").encode()) + 1, crc32((t or "").encode())) for k, t in texts.items()}
