@@ -122,7 +122,7 @@ class IncrementalReport:
         changed_loans = changed_loans.distinct().persist()
         scoped = ReportPipeline(full.sources, cfg, only_loans=changed_loans, materialize=True)
         scoped.nsf_events = full.nsf_events
-        self.table.upsert(changed_loans, scoped.report.select(*REPORT_COLUMNS), batch_id)
+        self.table.upsert(changed_loans, scoped.report.select(*REPORT_COLUMNS), batch_id, only_changed=True)
         changed_loans.unpersist()
         return batch_id
 
