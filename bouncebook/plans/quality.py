@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bouncebook.operators.intervals import day_blocks, only_used_sizes, span_blocks
@@ -12,14 +12,21 @@ from bouncebook.sources.schemas import SOURCE_KEYS
 from bouncebook.sources.tables import Sources
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: the same for two rows only if GROUP BY takes them for equal."""
+    values = [(F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string") for c, kind in df.dtypes]  # -0.0 equals 0.0
+    return F.unhex(F.sha2(F.concat(*[F.coalesce(F.concat(F.length(v), F.lit(":"), v), F.lit("-")) for v in values]), 256))
+
+
 def key_quality(df: DataFrame, table_name: str, key: str) -> DataFrame:
     """Row count, NULL keys, distinct non-NULL keys and exact duplicate rows of one table.
 
-    Whole rows are counted per distinct row first -- partial aggregation folds
-    repeated copies before the shuffle, however many there are -- and every
-    figure is then taken from that smaller table: one full shuffle per table.
+    Copies are counted per distinct row first -- partial aggregation folds
+    them before the shuffle, however many there are -- and every
+    figure is then taken from that smaller table: one shuffle per table.  Rows are
+    told apart by key and digest, so no task holds whole rows, however wide they are.
     """
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    copies = df.groupBy(key, row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
     return copies.agg(
         F.sum("__copies").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__copies"))), F.lit(0)).alias("null_key_rows"),

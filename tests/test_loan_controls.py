@@ -115,3 +115,12 @@ def test_worklist_totals_equal_the_aging_report(spark):
     total = lambda df: tuple(df.agg(F.sum("open_count"), F.sum("open_amount")).first())
     folder = data_dir("odd")
     assert total(jobs.open_nsf_worklist(spark, folder)) == total(jobs.open_nsf_aging(spark, folder))
+
+
+def test_equal_rows_have_equal_digests(spark):
+    """Text, NULLs, fractions of a second and zeros are told apart as GROUP BY does it."""
+    from bouncebook.plans.quality import row_digest
+
+    table = spark.sql("""SELECT * FROM VALUES ('ab', 'c', 0.0D, TIMESTAMP_NTZ'2024-01-01 00:00:00.000001'), ('a', 'bc', 0.0D, TIMESTAMP_NTZ'2024-01-01 00:00:00.000001'),
+        ('ab', 'c', -0.0D, TIMESTAMP_NTZ'2024-01-01 00:00:00.000001'), ('ab', 'c', 0.0D, TIMESTAMP_NTZ'2024-01-01 00:00:00.000002'), ('ab', NULL, 0.0D, NULL), ('ab', '', 0.0D, NULL), ('ab', '-', 0.0D, NULL)""")
+    assert table.select(row_digest(table)).distinct().count() == table.distinct().count() == 6
