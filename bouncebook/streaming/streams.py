@@ -217,7 +217,7 @@ def stream_platform_b_nsfs(
     streams = {
         "charges_b": events.history_charges_b(source_stream(spark, charges_b, "charges_b", mf), cfg),
         "charge_details_b": source_stream(spark, charge_details_b, "charge_details_b", mf),
-        "ledger": source_stream(spark, ledger, "ledger", mf).where(F.col("tk_transaction_guid").isNotNull()),
+        "ledger": events.platform_b_postings(source_stream(spark, ledger, "ledger", mf)),
     }
 
     keys = {"charges_b": "transaction_guid", "charge_details_b": "nsf_transaction_guid",
