@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bouncebook.config import ReportConfig
 from bouncebook.plans import nsf_events as events
-from bouncebook.plans.episodes import FLAGGED_COLUMNS, flagged_nsfs
+from bouncebook.plans.episodes import FLAG_VERSION_COLUMNS, FLAGGED_COLUMNS, flagged_nsfs
 from bouncebook.sources.schemas import SOURCE_SCHEMAS
 from bouncebook.sources.store import KeyedTable
 from bouncebook.streaming.streams import NSF_SCHEMA, StreamSettings, append_arrived, arrived_for, foreach_batch, source_stream
@@ -55,13 +55,16 @@ def stream_flagged_nsfs(
     cfg = cfg or ReportConfig()
     table = flagged_table(spark, settings)
     stream = lambda name: source_stream(spark, paths[name], name, settings.max_files_per_trigger)
+    ledger = stream("ledger")
     streams = {
         "charges_a": events.history_charges_a(stream("charges_a"), cfg),
         "charges_b": events.history_charges_b(stream("charges_b"), cfg),
         "charge_details_b": stream("charge_details_b"),
-        "ledger": stream("ledger"),
+        # Most postings are neither; a batch keeps no more of the ledger than bounces need.
+        "reversals": events.reversal_legs(ledger, cfg),
+        "postings_b": events.platform_b_postings(ledger),
         # Flags are judged by closed versions only.
-        "loan_snapshots": stream("loan_snapshots").where(F.col("dbt_valid_to").isNotNull()),
+        "loan_snapshots": stream("loan_snapshots").where(F.col("dbt_valid_to").isNotNull()).select(*FLAG_VERSION_COLUMNS),
     }
 
     def arrived(name: str, keys: DataFrame) -> DataFrame:
@@ -70,8 +73,6 @@ def stream_flagged_nsfs(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = {name: batch.where(F.col("__source") == name).select(f"{name}.*") for name in streams}
-        new["reversals"] = events.reversal_legs(new["ledger"], cfg)
-        new["postings_b"] = new.pop("ledger").where(F.col("tk_transaction_guid").isNotNull())
         new["ids_a"] = new["reversals"].select(
             F.col("correlation_guid").alias("ario_transaction_id"), "money_transfer_id", events.posting_loan().alias("loan_id")
         )

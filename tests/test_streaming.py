@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bouncebook import jobs
+from bouncebook.plans import nsf_events
 from bouncebook.plans.reference_sql import REFERENCE_SQL
+from bouncebook.sources.schemas import SOURCE_SCHEMAS
 from bouncebook.streaming import episode_flags, streams
 from compare import data_dir, diff, duckdb_rows
 
@@ -122,3 +124,10 @@ def test_streaming_jobs_on_whole_tables(spark):
                  "streaming_weekly_ledger_totals"):
         got = [tuple(r) for r in getattr(jobs, name)(spark, source_dir).collect()]
         assert not diff(got, duckdb_rows(REFERENCE_SQL[name], source_dir)[1]), name
+
+
+def test_streams_keep_only_what_bounces_need(spark):
+    """A posting of neither platform's bounces is left out, and a platform B posting is reduced to its ids."""
+    ledger = spark.createDataFrame([], SOURCE_SCHEMAS["ledger"]).union(spark.sql(
+        "SELECT 'm', 'l', 'c', g, t, 'Principal Paid', 'normal_payments', 5.00BD, TIMESTAMP_NTZ'2024-05-01 00:00:00' FROM VALUES ('a1', 't1'), ('a2', NULL) AS v(g, t)"))
+    assert [tuple(r) for r in nsf_events.platform_b_postings(ledger).collect()] == [("t1", "a1")]
