@@ -98,3 +98,12 @@ def test_old_versions_expire_but_never_the_published_one(spark, scratch, monkeyp
     other.expire(keep=2)
     assert other.versions() == kept
     assert other.expire(keep=1) == [table.version_path(v) for v in (versions[1], kept[0])]
+
+
+def test_rows_known_to_have_changed_are_written_without_a_lookup(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ("loan",))
+    rows = spark.createDataFrame([("a", 1, 0), (None, 2, 0)], SCHEMA)
+    keys = rows.select("loan")
+    table.upsert(keys, rows, 0, only_changed=True)
+    table.upsert(keys.where("loan is null"), rows.where("loan is null").limit(0), 1, only_changed=True)
+    assert [tuple(r) for r in table.read().collect()] == [("a", 1, 0)]
