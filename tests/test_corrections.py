@@ -1,5 +1,7 @@
 """Hand-worked cases of values that are easily read wrongly. All rows are made up for the tests."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ def test_only_a_missing_path_counts_as_nothing_stored(spark, scratch):
     assert store.read_if_present(spark, "a INT", f"{scratch}/none") is None
     with pytest.raises(Exception, match="no-such-scheme"):
         store.read_if_present(spark, "a INT", "no-such-scheme://host/table")
+
+
+def test_report_rows_are_shuffled_once_for_all_attributes(spark):
+    """Snapshots and loan attributes meet the rows in one partitioning by loan."""
+    from bouncebook.plans.attributes import with_snapshots
+    from bouncebook.sources.schemas import SOURCE_SCHEMAS
+
+    rows = spark.createDataFrame([("a", dt.date(2024, 5, 1), 1), ("a", dt.date(2024, 5, 1), 1), (None, dt.date(2024, 5, 1), 2)], "loan_id STRING, posted_date DATE, n INT")
+    found = with_snapshots(rows, spark.createDataFrame([], SOURCE_SCHEMAS["loan_snapshots"]))
+    assert sorted((r["n"], r["dpd"], r["fico_bucket"]) for r in found.collect()) == [(1, None, None), (1, None, None), (2, None, None)]
+    loans = rows.select("loan_id").distinct().hint("merge")
+    plan = found.join(loans, "loan_id", "left")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 2  # the rows with their versions, and the days to look up
