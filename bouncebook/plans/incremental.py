@@ -27,8 +27,8 @@ from bouncebook.config import ReportConfig
 from bouncebook.plans.nsf_events import PAYMENT_TYPES, SCHEDULED_REQUEST, posting_loan
 from bouncebook.plans.refresh import REPORT_SCHEMA
 from bouncebook.plans.report import REPORT_COLUMNS, ReportPipeline
-from bouncebook.sources.store import KeyedTable
-from bouncebook.sources.tables import load_sources
+from bouncebook.sources.store import FEW_KEYS, KeyedTable, stored_stage
+from bouncebook.sources.tables import Sources, load_sources
 
 FINGERPRINT_SCHEMA = "loan_id STRING, input STRING, row_hash DECIMAL(38,0), row_count BIGINT"
 DAY_FINGERPRINT_SCHEMA = "posted_date DATE, row_hash DECIMAL(38,0), row_count BIGINT"
@@ -81,6 +81,17 @@ def _changed(new: DataFrame, old: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def of_loans(rows: DataFrame, loans: DataFrame) -> DataFrame:
+    """The rows of the given distinct ``loans`` (NULL is one loan).
+
+    A plain join on the loan, unlike a NULL-safe one, leaves rows that are partitioned by loan where they are.
+    """
+    null_too = not loans.where(F.col("loan_id").isNull()).isEmpty()
+    named = loans.where(F.col("loan_id").isNotNull()).withColumn("__chosen", F.lit(True))
+    chosen = F.coalesce("__chosen", F.col("loan_id").isNull() & F.lit(null_too))
+    return rows.join(named, "loan_id", "left").where(chosen).drop("__chosen")
+
+
 class IncrementalReport:
     """The stored report kept current by per-loan recomputation."""
 
@@ -99,12 +110,17 @@ class IncrementalReport:
         return (self.spark.read.schema(FINGERPRINT_SCHEMA).parquet(self._fingerprint_path(batch_id, "loans")),
                 self.spark.read.schema(DAY_FINGERPRINT_SCHEMA).parquet(self._fingerprint_path(batch_id, "days")))
 
-    def refresh(self, sources: str | Mapping[str, str], cfg: ReportConfig | None = None) -> int:
-        """Bring the stored report up to date with ``sources``; returns the run's batch id."""
+    def refresh(self, sources: str | Mapping[str, str] | Sources, cfg: ReportConfig | None = None) -> int:
+        """Bring the stored report up to date with ``sources``; returns the run's batch id.
+
+        A few changed loans are sent to the ledger, so only their postings are summed.  With very
+        many, moving the ledger to meet them would cost more than building the report, whose
+        finished rows already lie together by loan; they are chosen there.
+        """
         cfg = cfg or ReportConfig()
         last = self.table.last_batch()
         batch_id = 0 if last is None else last + 1
-        full = ReportPipeline(load_sources(self.spark, sources), cfg, materialize=True)
+        full = ReportPipeline(sources if isinstance(sources, Sources) else load_sources(self.spark, sources), cfg, materialize=True)
         loans_now, days_now = loan_fingerprints(full), day_fingerprints(full)
         loans_before, days_before = self._previous(last)
 
@@ -117,13 +133,19 @@ class IncrementalReport:
         changed_loans = _changed(loans_now, loans_before, ["loan_id", "input"]).select("loan_id")
         changed_days = _changed(days_now, days_before, ["posted_date"])
         if last is not None:
-            on_changed_days = self.table.read().join(changed_days, on="posted_date", how="left_semi")
+            # The calendar bounds the days, so they are sent to the rows.
+            on_changed_days = self.table.read().join(F.broadcast(changed_days), on="posted_date", how="left_semi")
             changed_loans = changed_loans.unionByName(on_changed_days.select("loan_id"))
-        changed_loans = changed_loans.distinct().persist()
-        scoped = ReportPipeline(full.sources, cfg, only_loans=changed_loans, materialize=True)
-        scoped.nsf_events = full.nsf_events
-        self.table.upsert(changed_loans, scoped.report.select(*REPORT_COLUMNS), batch_id, only_changed=True)
-        changed_loans.unpersist()
+        changed_loans = stored_stage(changed_loans.distinct())
+        if last is None:
+            rows = full.report
+        elif changed_loans.count() <= FEW_KEYS:
+            scoped = ReportPipeline(full.sources, cfg, only_loans=F.broadcast(changed_loans), materialize=True)
+            scoped.nsf_events = full.nsf_events
+            rows = scoped.report
+        else:
+            rows = of_loans(full.report, changed_loans)
+        self.table.upsert(changed_loans, rows.select(*REPORT_COLUMNS), batch_id, only_changed=True)
         return batch_id
 
     def read(self) -> DataFrame:
