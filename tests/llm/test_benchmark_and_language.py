@@ -65,3 +65,19 @@ def test_no_samples_name_no_language(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     assert [tuple(r)[2:] for r in language.identify(rows, none).collect()] == [(None, None, 8)]
     assert corpus_pipeline.keep_known_languages(spark, none, "").collect() == []
+
+
+def test_long_documents_are_not_stored_to_be_compared(spark, monkeypatch):
+    longest = []
+    def watched(rows, write=decontamination.stored):
+        kept = write(rows)
+        longest.extend(kept.selectExpr(f"max(size({name}))").first()[0] or 0 for name, kind in kept.dtypes if kind == "array<string>")
+        return kept
+    monkeypatch.setattr(decontamination, "stored", watched)
+    item = [f"b{i}" for i in range(12)]
+    text = [f"w{i}" for i in range(300)] + item
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(item + text[:300])), (3, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([("i", " ".join(item))], "item_id string, text string")
+    found = {r["doc_id"]: r["n_hit"] for r in decontamination.contamination(docs, bench).collect()}
+    assert found == {1: 12, 2: 12, 3: 0}
+    assert 12 <= max(longest) < 20
