@@ -5,7 +5,10 @@ import random
 
 import pytest
 
+from bouncebook.config import ReportConfig
+from bouncebook.plans.nsf_events import nsf_events
 from bouncebook.sources import store
+from bouncebook.sources.schemas import SOURCE_SCHEMAS
 from bouncebook.sources.store import KeyedTable, VersionedTable
 
 SCHEMA = "loan STRING, day INT, amount INT"
@@ -107,3 +110,31 @@ def test_rows_known_to_have_changed_are_written_without_a_lookup(spark, tmp_path
     table.upsert(keys, rows, 0, only_changed=True)
     table.upsert(keys.where("loan is null"), rows.where("loan is null").limit(0), 1, only_changed=True)
     assert [tuple(r) for r in table.read().collect()] == [("a", 1, 0)]
+
+
+@pytest.fixture
+def only_asked_broadcasts(spark):
+    """Spark broadcasts nothing on its own, as with large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_keys_that_change_again_do_not_make_stored_rows_move(spark, scratch, monkeypatch, capsys, only_asked_broadcasts):
+    monkeypatch.setattr(store, "FEW_KEYS", 3)
+    table = KeyedTable(spark, f"{scratch}/again", SCHEMA, ("loan",))
+    for batch in range(4):
+        new = spark.createDataFrame([("a", 1, batch), ("b", 1, batch)], SCHEMA)
+        table.upsert(new.select("loan"), new, batch)
+    found = table.read()
+    assert rows(found) == [("a", 1, 3), ("b", 1, 3)]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_ledger_postings_stay_where_they_are_for_few_platform_b_bounces(spark, capsys, only_asked_broadcasts):
+    sources = [spark.createDataFrame([], SOURCE_SCHEMAS[name]) for name in ("charges_a", "charges_b", "charge_details_b", "ledger")]
+    nsf_events(*sources, ReportConfig()).explain(extended=True)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert any("rightHint=(strategy=broadcast)" in line for line in joins)
