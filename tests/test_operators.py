@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bouncebook import jobs
 from bouncebook.operators.asof import latest_at_or_before
-from bouncebook.operators.intervals import interval_lookup
+from bouncebook.operators.intervals import covering_intervals, interval_lookup
 from bouncebook.operators.top1 import top1
 from compare import data_dir
 from builders import frame
@@ -61,6 +61,18 @@ def test_interval_lookup_matches_brute_force(spark, seed, open_ended, longest):
     assert got == expected
 
 
+def test_days_are_sent_once_for_closed_and_current_intervals(spark):
+    """A current interval shares the block size of the closed ones, so a day meets both in one place."""
+    start = dt.datetime(2024, 4, 20)
+    versions = [("a", start, start + dt.timedelta(days=40), "closed"), ("a", start + dt.timedelta(days=3), None, "current")]
+    days = [("a", dt.date(2024, 5, 1)), ("a", dt.date(2024, 7, 1))]
+    found = covering_intervals(
+        frame(spark, days, "loan STRING, day DATE"), "loan", "day",
+        frame(spark, versions, "loan STRING, vf TIMESTAMP_NTZ, vt TIMESTAMP_NTZ, name STRING"), "vf", "vt", [F.col("vf").desc()], open_ended=True,
+    )
+    assert sorted((r["day"], r["name"]) for r in found.collect()) == [(day, "current") for _, day in days]
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_latest_at_or_before_matches_brute_force(spark, seed):
     rng = random.Random(seed)
